@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -35,6 +36,10 @@ def normalise(value, places: int = 6):
         return bytes(value)
     if hasattr(value, "asDict"):
         return normalise(tuple(value), places)
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
     if hasattr(value, "isoformat"):
         return value.isoformat()
     return value

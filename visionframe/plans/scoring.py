@@ -32,7 +32,7 @@ f AS (SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER (PARTITION BY samp
 v AS (SELECT sample_id, path, model, split, label, extracted_at,
              CAST(CASE WHEN features IS NOT NULL THEN features ELSE tokens[1] END AS DOUBLE[]) AS vec FROM f),
 ok AS (SELECT * FROM v WHERE vec IS NOT NULL AND len(vec) = 32
-         AND NOT list_bool_or(list_transform(vec, lambda x: x IS NULL OR isnan(x)))),
+         AND NOT list_bool_or(list_transform(vec, lambda x: x IS NULL OR (NOT isfinite(x) AND NOT isinf(x))))),
 lg AS (SELECT ok.sample_id, h.class_idx, h.label AS class_label, list_dot_product(ok.vec, h.weights) + h.bias AS z
        FROM ok JOIN model_heads h ON h.model = ok.model),
 mx AS (SELECT sample_id, max(z) AS m FROM lg GROUP BY sample_id),
