@@ -31,7 +31,7 @@ def normalise(value, places: int = 6):
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v, places) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v, places)) for k, v in value.items()))
+        return tuple(normalise(v, places) for v in value.values())
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     if hasattr(value, "asDict"):
