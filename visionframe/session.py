@@ -66,3 +66,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/visionframe/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Jobs that run Python on executors (pixel work, training steps, stream
+    state) call this, so they work wherever the driver was started from.
+    The package is zipped on the driver and distributed with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc._jsc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="visionframe-py-"), "visionframe.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc._jsc))
