@@ -49,12 +49,19 @@ def linear_logits(weights, bias, v) -> Column:
 
 def layer_norm(v, eps: float = 1e-5, scale=None, shift=None) -> Column:
     """Normalise across the vector's values with the biased variance, then scale and shift."""
-    v = _c(v)
-    n = F.size(v).cast("double")
-    mean = array_sum(v) / n
-    var = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n
-    inv = F.lit(1.0) / F.sqrt(var + F.lit(eps))
-    normed = F.transform(v, lambda x: (x - mean) * inv)
+
+    def body(vv):
+        n = F.size(vv).cast("double")
+        return let(
+            array_sum(vv) / n,
+            lambda mean: let(
+                F.lit(1.0)
+                / F.sqrt(F.aggregate(vv, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n + F.lit(eps)),
+                lambda inv: F.transform(vv, lambda x: (x - mean) * inv),
+            ),
+        )
+
+    normed = let(v, body)
     if scale is not None:
         normed = F.zip_with(normed, _c(scale), lambda x, g: x * g)
     if shift is not None:
@@ -62,29 +69,47 @@ def layer_norm(v, eps: float = 1e-5, scale=None, shift=None) -> Column:
     return normed
 
 
+def let(value, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` (a lambda over columns).
+
+    Spark re-evaluates an expression used inside a lambda for every array
+    element; binding it through a one-element ``transform`` computes it once.
+    """
+    return F.get(F.transform(F.array(_c(value)), body), 0)
+
+
 def softmax(z) -> Column:
     """Probabilities from logits, computed after subtracting the largest logit."""
-    z = _c(z)
-    m = F.array_max(z)
-    e = F.transform(z, lambda x: F.exp(x - m))
-    total = array_sum(e)
-    return F.transform(e, lambda x: x / total)
+    return let(
+        z,
+        lambda zz: let(
+            F.array_max(zz),
+            lambda m: let(
+                F.transform(zz, lambda x: F.exp(x - m)),
+                lambda e: let(array_sum(e), lambda total: F.transform(e, lambda x: x / total)),
+            ),
+        ),
+    )
 
 
 def argmax(z) -> Column:
     """0-based index of the largest value; ties go to the lower index."""
-    return (F.array_position(_c(z), F.array_max(_c(z))) - 1).cast("int")
+    return let(z, lambda zz: (F.array_position(zz, F.array_max(zz)) - 1).cast("int"))
 
 
 def log_sum_exp(z) -> Column:
-    z = _c(z)
-    m = F.array_max(z)
-    return m + F.log(array_sum(F.transform(z, lambda x: F.exp(x - m))))
+    return let(
+        z,
+        lambda zz: let(
+            F.array_max(zz),
+            lambda m: m + F.log(F.aggregate(zz, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))),
+        ),
+    )
 
 
 def cross_entropy(z, y) -> Column:
     """``logsumexp(z) - z[y]``, stable for very large logits; null when ``y`` is null."""
-    return log_sum_exp(z) - F.get(_c(z), _c(y))
+    return let(z, lambda zz: log_sum_exp(zz) - F.get(zz, _c(y)))
 
 
 def top_k(p, k: int) -> Column:
@@ -92,5 +117,5 @@ def top_k(p, k: int) -> Column:
     if k < 1:
         raise ValueError("k must be at least 1")
     keyed = F.transform(_c(p), lambda x, i: F.struct((-x).alias("neg"), i.alias("idx")))
-    best = F.slice(F.array_sort(keyed), 1, k)
+    best = F.slice(F.sort_array(keyed), 1, k)
     return F.transform(best, lambda s: F.struct(s["idx"].cast("int").alias("idx"), (-s["neg"]).alias("prob")))
