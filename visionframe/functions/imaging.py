@@ -196,11 +196,13 @@ def _to_u8(a: np.ndarray) -> np.ndarray:
 def resize(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     """Bilinear resize with antialiasing: horizontal pass, 8-bit rounding, vertical pass."""
     h, w, _ = img.shape
-    horiz = img.astype(np.float64) if w == out_w else np.einsum("ow,hwc->hoc", _resample_weights(w, out_w), img)
-    mid = _to_u8(horiz) if w != out_w else img
+    mid = img
+    if w != out_w:
+        horiz = np.tensordot(img.astype(np.float64), _resample_weights(w, out_w), axes=([1], [1]))
+        mid = _to_u8(horiz.transpose(0, 2, 1))
     if h == out_h:
-        return mid
-    vert = np.einsum("oh,hwc->owc", _resample_weights(h, out_h), mid.astype(np.float64))
+        return np.ascontiguousarray(mid)
+    vert = np.tensordot(_resample_weights(h, out_h), mid.astype(np.float64), axes=([1], [0]))
     return _to_u8(vert)
 
 

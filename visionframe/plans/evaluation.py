@@ -74,7 +74,8 @@ SELECT m.model, coalesce(s.acc, 0.0) AS accuracy FROM (SELECT DISTINCT model FRO
 
 
 def held_out_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.outcome_counts(_test_scored(spark, data_dir), ["model"])
+    """Test-split outcome counts per model, materialised once (at most models x K^2 rows)."""
+    return M.outcome_counts(_test_scored(spark, data_dir), ["model"]).checkpoint(eager=True)
 
 
 def run_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,8 @@ UNION ALL SELECT model, 'weighted avg', NULL, pw, rw, fw, CAST(total AS BIGINT)
 def run_summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, macro F1 and weighted F1 per model and split."""
     scored = ops.scored_only(load_scored(spark, data_dir))
-    return M.summary_metrics(M.outcome_counts(scored, ["model", "split"]), ["model", "split"]).select(
+    counts = M.outcome_counts(scored, ["model", "split"]).checkpoint(eager=True)
+    return M.summary_metrics(counts, ["model", "split"]).select(
         "model", "split", "n", "accuracy", "f1_macro", "f1_weighted"
     )
 
