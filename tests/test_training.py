@@ -125,3 +125,15 @@ def test_mixup_laws(spark):
     assert again == {r["sample_id"]: r["partner_id"] for r in out}
     off = mixup(rows, "sample_id", "v", "label", 0.0, 16, 42).collect()
     assert all(r["lam"] == 1.0 and r["partner_id"] == r["sample_id"] for r in off)
+
+
+def test_train_classifier_history(spark, mid_dir):
+    import math
+
+    rows = tr.run_train_classifier(spark, mid_dir).orderBy("epoch").collect()
+    assert [r["epoch"] for r in rows] == list(range(1, len(rows) + 1))
+    for r in rows:
+        assert r["lr"] == pytest.approx(3e-4 * (1 + math.cos(math.pi * (r["epoch"] - 1) / 5)) / 2)
+        assert 0.0 <= r["train_acc"] <= 1.0 and 0.0 <= r["val_acc"] <= 1.0
+    best = max(r["val_acc"] for r in rows)
+    assert best > 0.5

@@ -21,7 +21,7 @@ APPROX_ACCURACY = 10_000
 
 
 def _test_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.scored_only(load_scored(spark, data_dir)).where(F.col("split") == "test")
+    return ops.scored_only(load_scored(spark, data_dir, split="test"))
 
 
 def _head_models(spark: SparkSession, data_dir: str) -> DataFrame:

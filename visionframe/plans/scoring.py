@@ -18,10 +18,22 @@ from visionframe.sources.tables import read_table
 FEATURE_DIM = 32
 
 
-def load_scored(spark: SparkSession, data_dir: str, normalize: bool = False) -> DataFrame:
-    """Every distinct sample with its model's head attached, logits and outcomes."""
+def load_scored(
+    spark: SparkSession, data_dir: str, normalize: bool = False, model: str | None = None, split: str | None = None
+) -> DataFrame:
+    """Every distinct sample with its model's head attached, logits and outcomes.
+
+    ``model`` and ``split`` restrict the samples before de-duplication (rows
+    sharing a ``sample_id`` are copies, so they agree on both), which lets
+    the filters reach the Parquet scan.
+    """
     features = read_table(spark, data_dir, "image_features")
     heads = read_table(spark, data_dir, "model_heads")
+    if model is not None:
+        features = features.where(F.col("model") == model)
+        heads = heads.where(F.col("model") == model)
+    if split is not None:
+        features = features.where(F.col("split") == split)
     return ops.score_samples(features, heads, normalize=normalize, dim=FEATURE_DIM)
 
 
@@ -129,7 +141,7 @@ CROSS_ENTROPY_SQL = f"WITH {SCORED_CTE} SELECT sample_id, label_idx, loss FROM s
 
 def run_decode_labels(spark: SparkSession, data_dir: str, model: str = "cnn_small") -> DataFrame:
     """Predicted class index and its name from the head's label index, for one model."""
-    scored = load_scored(spark, data_dir).where(F.col("valid") & (F.col("model") == model))
+    scored = load_scored(spark, data_dir, model=model).where(F.col("valid"))
     return scored.select("sample_id", "pred_idx", "pred_label")
 
 
@@ -148,7 +160,7 @@ def run_mixup_loss(spark: SparkSession, data_dir: str, model: str = "cnn_small",
     range-partitioned ranking, and the partner's label is attached by an
     equi-join on position.
     """
-    scored = ops.scored_only(load_scored(spark, data_dir)).where(F.col("model") == model)
+    scored = ops.scored_only(load_scored(spark, data_dir, model=model))
     ranked = rank_in_order(scored.select("sample_id", "label_idx", "logits"), ["sample_id"], out_col="pos")
     n = ranked.count()
     partners = ranked.select(
