@@ -10,6 +10,7 @@ from visionframe.plans import monitoring as m
 CASES = [
     (m.run_label_noise_candidates, m.LABEL_NOISE_CANDIDATES_SQL),
     (m.run_accuracy_by_export_month, m.ACCURACY_BY_EXPORT_MONTH_SQL),
+    (m.run_class_confusion_drift, m.CLASS_CONFUSION_DRIFT_SQL),
 ]
 
 
