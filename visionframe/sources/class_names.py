@@ -24,21 +24,29 @@ def class_index_from_lines(lines: DataFrame) -> DataFrame:
     """``label_idx, label`` from class-list lines; a single final empty line is dropped.
 
     Blank lines inside the file keep their position and give empty labels.
+    The last line number is a scalar subquery, evaluated once and inlined.
     """
-    last = lines.agg(F.max("line_no").alias("_last"))
-    marked = lines.join(F.broadcast(last), how="inner", on=F.lit(True))
-    kept = marked.where(~((F.col("line_no") == F.col("_last")) & (F.col("name") == "")))
+    last = lines.select(F.max("line_no")).scalar()
+    kept = lines.where(~((F.col("line_no") == last) & (F.col("name") == "")))
     return kept.select((F.col("line_no") - 1).cast("int").alias("label_idx"), strip_ws("name").alias("label"))
 
 
 def compare_class_index(listed: DataFrame, heads: DataFrame) -> DataFrame:
-    """Per model and position: the listed label, the head's label and whether they agree."""
+    """Per model and position: the listed label, the head's label and whether they agree.
+
+    The class list (one entry per class) becomes a single array through a
+    scalar subquery, and every distinct model explodes it, so the
+    model-by-position grid is generated without a join.
+    """
     head_idx = heads.select(
         "model", F.col("class_idx").alias("label_idx"), F.col("label").alias("head_label")
     ).distinct()
-    models = [r[0] for r in heads.select("model").distinct().collect()]
-    per_model = listed.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models]))).select(
-        "model", "label_idx", F.col("label").alias("file_label")
+    listed_array = listed.select(F.collect_list(F.struct("label_idx", "label"))).scalar()
+    per_model = (
+        heads.select("model")
+        .distinct()
+        .select("model", F.explode(listed_array).alias("_entry"))
+        .select("model", "_entry.label_idx", F.col("_entry.label").alias("file_label"))
     )
     keys = per_model.select("model", "label_idx").unionByName(head_idx.select("model", "label_idx")).distinct()
     return (
