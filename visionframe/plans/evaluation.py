@@ -161,7 +161,6 @@ def compare_heads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[t
     reported in the returned failure list and left out.
     """
     heads = read_table(spark, data_dir, "model_heads")
-    models = [r[0] for r in heads.select("model").distinct().collect()]
     problems = (
         heads.groupBy("model")
         .agg(
@@ -178,13 +177,11 @@ def compare_heads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[t
             | (F.col("n_null") > 0)
         )
         .select("model")
-        .collect()
     )
-    failed = [(r[0], "inconsistent head") for r in problems]
-    good = [m for m in models if m not in {f[0] for f in failed}]
+    failed = [(r[0], "inconsistent head") for r in problems.collect()]
     summary = M.summary_metrics(held_out_counts(spark, data_dir), ["model"])
-    good_df = spark.createDataFrame([(m,) for m in good], "model string")
-    out = good_df.join(summary, "model", "left").select(
+    good = heads.select("model").distinct().join(problems, "model", "left_anti")
+    out = good.join(summary, "model", "left").select(
         "model",
         F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"),
         F.coalesce("f1_macro", F.lit(0.0)).alias("f1_macro"),
