@@ -34,16 +34,22 @@ class SplitError(ValueError):
 
 
 def class_quotas(counts: DataFrame, n_total: int, n_train: int) -> DataFrame:
-    """Per class: ``n`` rows, ``n_train_c`` training places and ``n_val_c`` validation rows."""
+    """Per class: ``n`` rows, ``n_train_c`` training places and ``n_val_c`` validation rows.
+
+    The left-over places and the remainder order are windows over the count
+    table itself (one row per class), so no driver round trip is needed.
+    """
     product = F.col("n") * F.lit(n_train)
     base = counts.withColumns(
         {"_floor": F.floor(product / F.lit(n_total)).cast("long"), "_rem": F.pmod(product, F.lit(n_total))}
     )
-    leftover = n_train - base.agg(F.sum("_floor")).first()[0]
+    everything = Window.partitionBy()
     order = Window.orderBy(F.col("_rem").desc(), F.col("label"))
+    leftover = F.lit(n_train) - F.sum("_floor").over(everything)
     return (
-        base.withColumn("_place", F.row_number().over(order))
-        .withColumn("n_train_c", F.col("_floor") + F.when(F.col("_place") <= leftover, 1).otherwise(0))
+        base.withColumn("_leftover", leftover)
+        .withColumn("_place", F.row_number().over(order))
+        .withColumn("n_train_c", F.col("_floor") + F.when(F.col("_place") <= F.col("_leftover"), 1).otherwise(0))
         .withColumn("n_val_c", F.col("n") - F.col("n_train_c"))
         .select("label", "n", "n_train_c", "n_val_c")
     )
@@ -85,10 +91,13 @@ def stratified_split(
     if stats["n_keys"] != n_total:
         raise SplitError(f"repeated key in column {key!r}")
     counts = keyed.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    small = counts.where("n < 2").select("label").limit(10).collect() if check_classes else []
-    if small:
-        raise SplitError(f"classes with fewer than 2 rows: {[r[0] for r in small]}")
-    n_classes = counts.count()
+    shape = counts.agg(
+        F.count(F.lit(1)).alias("n_classes"),
+        F.slice(F.array_sort(F.collect_list(F.when(F.col("n") < 2, F.col("label")))), 1, 10).alias("small"),
+    ).first()
+    n_classes = shape["n_classes"]
+    if check_classes and shape["small"]:
+        raise SplitError(f"classes with fewer than 2 rows: {list(shape['small'])}")
     n_train, n_val = split_sizes(n_total, fraction)
     if check_classes and (n_train < n_classes or n_val < n_classes):
         raise SplitError(
