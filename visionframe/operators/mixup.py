@@ -24,9 +24,9 @@ def beta_draw(seed_hash: Column, alpha: float) -> Column:
 
     @F.pandas_udf("double")
     def draw(h: pd.Series) -> pd.Series:
-        return pd.Series(
-            [float(np.random.default_rng(int(x[:16], 16)).beta(alpha, alpha)) for x in h], dtype="float64"
-        )
+        # Rows of one batch share a seed, so each distinct seed is drawn once per Arrow batch.
+        drawn = {x: float(np.random.default_rng(int(x[:16], 16)).beta(alpha, alpha)) for x in h.unique()}
+        return h.map(drawn).astype("float64")
 
     return draw(seed_hash)
 

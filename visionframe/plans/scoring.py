@@ -158,15 +158,14 @@ def run_mixup_loss(spark: SparkSession, data_dir: str, model: str = "cnn_small",
     The partner is the scored sample with the next larger ``sample_id``,
     the largest pairing with the smallest.  Positions come from a
     range-partitioned ranking, and the partner's label is attached by an
-    equi-join on position.
+    equi-join on position; the last sample takes the label of the smallest
+    ``sample_id``, a scalar aggregate with map-side combining.
     """
     scored = ops.scored_only(load_scored(spark, data_dir, model=model))
     ranked = rank_in_order(scored.select("sample_id", "label_idx", "logits"), ["sample_id"], out_col="pos")
-    n = ranked.count()
-    partners = ranked.select(
-        F.pmod(F.col("pos") - 1, F.lit(n)).alias("pos"), F.col("label_idx").alias("label_b")
-    )
-    paired = ranked.join(partners, "pos", "inner")
+    first_label = scored.select(F.min_by("label_idx", "sample_id")).scalar()
+    partners = ranked.select((F.col("pos") - 1).alias("pos"), F.col("label_idx").alias("label_b"))
+    paired = ranked.join(partners, "pos", "left").withColumn("label_b", F.coalesce("label_b", first_label))
     loss = F.lit(lam) * V.cross_entropy("logits", "label_idx") + F.lit(1.0 - lam) * V.cross_entropy(
         "logits", "label_b"
     )
