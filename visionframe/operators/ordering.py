@@ -71,3 +71,17 @@ def rank_in_order(df: DataFrame, order_cols: Sequence[str], out_col: str = "pos"
 def ranked_join(ranged: DataFrame, offsets: DataFrame, pid: str) -> DataFrame:
     """Attach range offsets; the offsets table has one row per range, so it is broadcast."""
     return ranged.join(F.broadcast(offsets), on=pid, how="inner")
+
+
+def sample_per_group(df: DataFrame, key: str, group_cols: Sequence[str], n: int, seed: int, purpose: str) -> DataFrame:
+    """The ``n`` rows of each group that come first in the seeded order ``md5(seed:purpose:key)``.
+
+    Exact and reproducible whatever the partitioning; ranks come from
+    :func:`rank_by_hash`, so a group holding a third of all rows is still
+    ranked by many tasks.  Groups with fewer than ``n`` rows keep them all.
+    """
+    from visionframe.functions.randomness import draw_hash
+
+    hashed = df.withColumn("_sample_hash", draw_hash(seed, purpose, F.col(key)))
+    ranked = rank_by_hash(hashed, "_sample_hash", [key], group_cols, out_col="_sample_pos")
+    return ranked.where(F.col("_sample_pos") < n).drop("_sample_hash", "_sample_pos")
