@@ -71,3 +71,23 @@ def test_split_errors(spark):
     with pytest.raises(SplitError):
         stratified_split(rep.distinct(), 1.5, 1)
     assert F is not None
+
+
+def test_rank_in_order_matches_a_global_window_under_adaptive_coalescing(spark):
+    from pyspark.sql import Window
+
+    from visionframe.operators.ordering import rank_in_order
+
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        rows = spark.range(0, 60000).select(
+            (F.col("id") * 7919 % 60013).alias("k"), F.col("id").alias("v")
+        ).repartition(11)
+        ranked = rank_in_order(rows, ["k"], out_col="pos", start=1)
+        exact = rows.withColumn("want", F.row_number().over(Window.orderBy("k")))
+        joined = ranked.join(exact, ["k", "v"])
+        assert joined.count() == 60000
+        assert joined.where(F.col("pos") != F.col("want")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)

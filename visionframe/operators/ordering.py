@@ -52,19 +52,34 @@ def rank_in_order(df: DataFrame, order_cols: Sequence[str], out_col: str = "pos"
     """Add ``out_col``: each row's position in ascending ``order_cols`` order, from ``start``.
 
     The order columns must identify rows.  Rows are range-partitioned on the
-    order columns, each range is numbered locally, and the per-range counts
-    (one row per range) become offsets.  No task sees more than one range.
+    order columns and sorted inside each range; a row's place inside its
+    range comes from ``monotonically_increasing_id`` (record number in the
+    low 33 bits).  Range bounds are sampled and adaptive execution may merge
+    ranges by size, so range ids are only stable within one materialisation:
+    the ranged rows are checkpointed once (in ``spark.checkpoint.dir``) and
+    both the per-range counts (one row per range, turned into offsets) and
+    the numbering read the same stored rows.  The rows are shuffled once and
+    no task sees more than one range.
     """
+    from visionframe.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     pid = "_range_id"
-    ranged = df.repartitionByRange(*order_cols).withColumn(pid, F.spark_partition_id())
+    row = "_range_row"
+    ranged = (
+        df.repartitionByRange(*order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn(pid, F.spark_partition_id())
+        .withColumn(row, F.monotonically_increasing_id() - F.shiftleft(F.col(pid).cast("long"), 33))
+        .checkpoint(eager=True)
+    )
     counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("_range_n"))
     before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(pid, F.coalesce(F.sum("_range_n").over(before), F.lit(0)).alias("_range_offset"))
-    local = Window.partitionBy(pid).orderBy(*[F.col(c) for c in order_cols])
     return (
         ranked_join(ranged, offsets, pid)
-        .withColumn(out_col, (F.col("_range_offset") + F.row_number().over(local) - 1 + start).cast("long"))
-        .drop(pid, "_range_offset")
+        .withColumn(out_col, (F.col("_range_offset") + F.col(row) + F.lit(start)).cast("long"))
+        .drop(pid, row, "_range_offset")
     )
 
 
