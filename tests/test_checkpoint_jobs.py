@@ -55,3 +55,11 @@ def test_batch_scoring_resumes_without_duplicates(spark, mid_dir, tmp_path):
     assert "cnn_small" not in rest and len(rest) == 2
     table = read_scores(spark, out)
     assert table.count() == table.select("sample_id").distinct().count()
+
+    # A stop after the data commit but before a model's marker: that model is scored again and
+    # its partition replaced, leaving the table as an uninterrupted run leaves it.
+    before = sorted(table.collect())
+    (tmp_path / "scores" / f"model={rest[0]}" / "_SUCCESS").unlink()
+    again = score_into_table(spark, features, heads, out)
+    assert again == [rest[0]]
+    assert sorted(read_scores(spark, out).collect()) == before

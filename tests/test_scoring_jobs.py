@@ -35,3 +35,28 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("normalize", [False, True])
+def test_matrix_logits_match_the_array_expression_logits(spark, odd_dir, normalize):
+    from pyspark.sql import functions as F
+
+    from visionframe.operators import scoring as ops
+    from visionframe.sources.tables import read_table
+
+    samples = ops.prepare_samples(read_table(spark, odd_dir, "image_features"))
+    packed = ops.pack_heads(read_table(spark, odd_dir, "model_heads"))
+    assert ops.head_matrices(packed) is not None
+    fast = ops.linear_head_scores(samples, packed, normalize=normalize).select("sample_id", "logits", "label_idx")
+    slow = ops.with_logits(ops.attach_heads(samples, packed), normalize=normalize)
+    got = {r["sample_id"]: r for r in fast.collect()}
+    want = {r["sample_id"]: r for r in slow.select("sample_id", "logits", "label_idx").collect()}
+    assert got.keys() == want.keys()
+    assert any(r["logits"] is None for r in want.values())
+    for key, row in want.items():
+        assert got[key]["label_idx"] == row["label_idx"]
+        if row["logits"] is None:
+            assert got[key]["logits"] is None
+        else:
+            assert got[key]["logits"] == pytest.approx(row["logits"], rel=1e-12, abs=1e-12)
+    assert fast.where(F.col("logits").isNotNull()).count() > 0

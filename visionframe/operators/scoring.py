@@ -9,10 +9,20 @@ Heads are small (classes x dimensions per model), so they are broadcast.  The
 size is checked first: above :data:`HEAD_BROADCAST_LIMIT` parameters the
 heads are instead replicated over salt values and joined on (model, salt),
 which spreads the rows of one model over many tasks instead of one.
+
+:func:`linear_head_scores` computes the logits.  When the heads fit the
+broadcast limit and every weight matrix is rectangular without nulls, the
+matrices are sent once to every executor and the logits of each Arrow batch
+are one matrix product per model (a vectorised Pandas UDF); only the labels
+are joined to the rows.  Otherwise the head is joined to every row and the
+logits are array expressions in the JVM, which is far slower per row.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +108,98 @@ def with_logits(rows: DataFrame, normalize: bool = False, eps: float = 1e-5) ->
     )
 
 
+def head_matrices(packed: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]] | None:
+    """``{model: (W, b)}`` as NumPy arrays, or None when the heads cannot take the matrix path.
+
+    None when the heads exceed :data:`HEAD_BROADCAST_LIMIT` parameters, when
+    a model's weight rows differ in length, or when a weight or bias is null.
+    The size is checked before anything reaches the driver.
+    """
+    if head_parameter_count(packed) > HEAD_BROADCAST_LIMIT:
+        return None
+    table = packed.select("model", "W", "b").toArrow()
+    out = {}
+    for i in range(table.num_rows):
+        rows = table["W"][i].values
+        bias = table["b"][i].values
+        if rows is None or bias is None or rows.null_count or bias.null_count or len(rows) != len(bias):
+            return None
+        lengths = pc.list_value_length(rows)
+        bounds = pc.min_max(lengths).as_py()
+        if lengths.null_count or bounds["min"] != bounds["max"]:
+            return None
+        flat = pc.list_flatten(rows)
+        if flat.null_count:
+            return None
+        w = flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), bounds["max"] or 0)
+        out[table["model"][i].as_py()] = (w, bias.to_numpy(zero_copy_only=False).astype(np.float64))
+    return out
+
+
+def _matrix_logits(spark, matrices: dict[str, tuple[np.ndarray, np.ndarray]], normalize: bool, eps: float):
+    """Pandas UDF ``(model, vector, valid) -> logits``: one matrix product per model and batch.
+
+    With ``normalize`` each vector is first layer-normalised (biased
+    variance, as :func:`visionframe.functions.vectors.layer_norm`).  A valid
+    row whose vector length differs from the head's width gets an array of
+    nulls, as the array-expression path gives it.
+    """
+    shared = spark.sparkContext.broadcast(matrices)
+
+    @F.pandas_udf("array<double>")
+    def logits(model: pd.Series, vector: pd.Series, valid: pd.Series) -> pd.Series:
+        heads = shared.value
+        out = np.empty(len(model), dtype=object)
+        usable = np.flatnonzero((valid.fillna(False).astype(bool) & vector.notna()).to_numpy())
+        names = model.to_numpy()[usable]
+        vecs = vector.to_numpy()[usable]
+        widths = np.fromiter((len(x) for x in vecs), dtype=np.int64, count=len(vecs))
+        for name in np.unique(names):
+            w, b = heads[name]
+            mine = names == name
+            fits = mine & (widths == w.shape[1])
+            if fits.any():
+                x = np.stack(vecs[fits]).astype(np.float64)
+                if normalize:
+                    centred = x - x.mean(axis=1, keepdims=True)
+                    x = centred * (1.0 / np.sqrt((centred * centred).mean(axis=1, keepdims=True) + eps))
+                z = x @ w.T + b
+                for at, row in zip(usable[fits], z):
+                    out[at] = row
+            for at in usable[mine & ~fits]:
+                out[at] = [None] * w.shape[0]
+        return pd.Series(out)
+
+    return logits
+
+
+def linear_head_scores(
+    rows: DataFrame,
+    packed: DataFrame,
+    normalize: bool = False,
+    eps: float = 1e-5,
+    salt_key: str = "sample_id",
+) -> DataFrame:
+    """Rows joined to their model's head (inner join on ``model``) with ``logits`` and ``label_idx``.
+
+    ``rows`` needs ``model``, ``vector``, ``valid`` and ``label``; invalid
+    rows get null logits.  With ``normalize`` the vector is layer-normalised
+    first.
+    """
+    matrices = head_matrices(packed)
+    if matrices is None:
+        return with_logits(attach_heads(rows, packed, salt_key), normalize=normalize, eps=eps)
+    joined = rows.join(F.broadcast(packed.drop("W", "b")), on="model", how="inner")
+    pos = F.array_position("labels", F.col("label"))
+    logits = _matrix_logits(rows.sparkSession, matrices, normalize, eps)
+    return joined.withColumns(
+        {
+            "logits": F.when(F.col("valid"), logits(F.col("model"), F.col("vector"), F.col("valid"))),
+            "label_idx": F.when(pos > 0, (pos - 1).cast("int")),
+        }
+    )
+
+
 def with_outcomes(rows: DataFrame) -> DataFrame:
     """Add ``probs``, ``pred_idx``, ``pred_label``, ``top_prob``, ``loss`` and ``correct``."""
     return rows.withColumns(
@@ -118,7 +220,7 @@ def with_outcomes(rows: DataFrame) -> DataFrame:
 def score_samples(features: DataFrame, heads: DataFrame, normalize: bool = False, dim: int = 32) -> DataFrame:
     """Every distinct sample with its head, logits and outcomes (invalid vectors get null logits)."""
     samples = prepare_samples(features, dim)
-    return with_outcomes(with_logits(attach_heads(samples, pack_heads(heads)), normalize=normalize))
+    return with_outcomes(linear_head_scores(samples, pack_heads(heads), normalize=normalize))
 
 
 def scored_only(scored: DataFrame) -> DataFrame:

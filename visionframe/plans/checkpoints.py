@@ -98,8 +98,8 @@ def run_evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = per_model.join(samples, ["model", "path"], "left").withColumn(
         "has_feature", F.col("sample_id").isNotNull()
     )
-    withheads = ops.attach_heads(joined, packed, salt_key="line_no")
-    scored = ops.with_outcomes(ops.with_logits(withheads.withColumn("valid", F.coalesce("valid", F.lit(False)))))
+    joined = joined.withColumn("valid", F.coalesce("valid", F.lit(False)))
+    scored = ops.with_outcomes(ops.linear_head_scores(joined, packed, salt_key="line_no"))
     ok = F.col("valid") & F.col("label_idx").isNotNull()
     stats = scored.groupBy("model").agg(
         F.count(F.when(ok, 1)).alias("n"),
@@ -156,7 +156,7 @@ def predict_records(
     picked = features.where((F.col("model") == model) & starts_with("path", prefix))
     samples = ops.prepare_samples(picked, FEATURE_DIM).where("valid")
     latest = latest_per_path(samples)
-    scored = ops.with_outcomes(ops.with_logits(ops.attach_heads(latest, ops.pack_heads(heads))))
+    scored = ops.with_outcomes(ops.linear_head_scores(latest, ops.pack_heads(heads)))
     return ops.top_k_records(scored, k).select(F.col("path").alias("image"), "preds")
 
 

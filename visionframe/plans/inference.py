@@ -43,7 +43,7 @@ def run_predict_images(
         F.col("features").cast("array<double>").alias("vector"),
     ).withColumn("valid", F.lit(True))
     heads = read_table(spark, data_dir, "model_heads").where(F.col("model") == model)
-    scored = score_ops.with_outcomes(score_ops.with_logits(score_ops.attach_heads(samples, score_ops.pack_heads(heads))))
+    scored = score_ops.with_outcomes(score_ops.linear_head_scores(samples, score_ops.pack_heads(heads)))
     records = score_ops.top_k_records(scored, k)
     return records.select(
         F.col("path").alias("image"),

@@ -1,9 +1,12 @@
 """Prediction outputs: top-k JSON records and a per-model predictions table.
 
 Top-k records are JSON lines sorted by image path, with null fields kept.
-The predictions table is Parquet partitioned by model; each model's
-partition is written by its own job and counts as finished once committed,
-so a stopped run resumes by scoring only the models not yet finished.
+The predictions table is Parquet partitioned by model.  All unfinished
+models are scored by one job over one scan of the features, written with
+dynamic partition overwrite; after the job commits, each new partition gets
+a ``_SUCCESS`` marker.  A stopped run resumes by scoring only the models
+without a marker, and re-scoring a model replaces its partition, so no row
+is written twice.
 """
 
 from __future__ import annotations
@@ -35,26 +38,33 @@ def _committed(spark: SparkSession, folder: str) -> bool:
 def score_into_table(
     spark: SparkSession, features: DataFrame, heads: DataFrame, out_dir: str, dim: int = 32
 ) -> list[str]:
-    """Score each model's valid samples into ``out_dir/model=<name>``, skipping finished models.
+    """Score the valid samples of every unfinished model into ``out_dir/model=<name>``.
 
     Returns the models scored by this call.  Repeated ``sample_id`` rows are
     scored once; the loss is null when the label is null or not in the head.
     """
     packed = ops.pack_heads(heads)
     models = sorted(r[0] for r in packed.select("model").collect())
-    done = []
-    for model in models:
-        folder = f"{out_dir}/model={model}"
-        if _committed(spark, folder):
-            continue
-        samples = ops.prepare_samples(features.where(F.col("model") == model), dim).where("valid")
-        scored = ops.with_outcomes(ops.with_logits(ops.attach_heads(samples, packed.where(F.col("model") == model))))
-        scored.select("sample_id", "pred_idx", "pred_label", "top_prob", "loss").write.mode("overwrite").parquet(folder)
-        done.append(model)
-    return done
+    pending = [m for m in models if not _committed(spark, f"{out_dir}/model={m}")]
+    if not pending:
+        return []
+    todo = F.col("model").isin(pending)
+    samples = ops.prepare_samples(features.where(todo), dim).where("valid")
+    scored = ops.with_outcomes(ops.linear_head_scores(samples, packed.where(todo)))
+    (
+        scored.select("model", "sample_id", "pred_idx", "pred_label", "top_prob", "loss")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("model")
+        .parquet(out_dir)
+    )
+    for model in pending:
+        fs, path = _fs(spark, f"{out_dir}/model={model}/_SUCCESS")
+        fs.create(path, True).close()
+    return pending
 
 
 def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read the predictions table; ``model`` comes from the partition folders."""
-    df = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/model=*")
+    df = spark.read.schema(f"{SCORE_SCHEMA}, model string").option("basePath", out_dir).parquet(f"{out_dir}/model=*")
     return df.select("sample_id", F.col("model").cast("string"), "pred_idx", "pred_label", "top_prob", "loss")

@@ -28,7 +28,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def score_batch(batch: DataFrame, heads: DataFrame, dim: int = 32) -> DataFrame:
     """Score one batch of feature rows; adds ``reason`` (null for scored rows)."""
-    scored = ops.with_outcomes(ops.with_logits(ops.attach_heads(ops.prepare_samples(batch, dim), ops.pack_heads(heads))))
+    scored = ops.with_outcomes(ops.linear_head_scores(ops.prepare_samples(batch, dim), ops.pack_heads(heads)))
     reason = (
         F.when(F.col("vector").isNull(), "no_vector")
         .when(F.size("vector") != dim, "bad_length")
