@@ -26,3 +26,8 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and go on from there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def row_key(id_col: str, text_col: str):
+    """A 64-bit key of a document row, the same wherever it is computed; equal rows share it."""
+    return F.xxhash64(F.col(id_col), F.col(text_col), F.col(text_col).isNull())
