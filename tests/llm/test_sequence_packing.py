@@ -15,7 +15,7 @@ from visionframe.llm import sequence_packing as packing
 
 
 def reference_tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     t.encode_special_tokens = True
     return t
 
@@ -65,9 +65,10 @@ def test_odd_texts(spark, monkeypatch):
     check(packed.collect(), dict(enumerate(texts)))
     assert packing.pack_documents(docs.limit(0)).count() == 0
     monkeypatch.setattr(packing, "SLICE", 50)
-    words = packing.WordCachingTokenizer(reference_tokenizer().to_str())
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), "rb") as file:
+        tokens = packing.ByteTokenizer(file.read())
     for text in filter(None, texts):
-        assert np.frombuffer(words.ids(text), "<u4").tolist() == reference_tokenizer().encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokens.ids(text), "<u4").tolist() == reference_tokenizer().encode(text, add_special_tokens=False).ids
 
 
 def test_whole_table(spark, mid_dir):

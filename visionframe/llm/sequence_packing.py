@@ -10,6 +10,7 @@ is shuffled and memory stays at one pool.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Iterator
@@ -23,51 +24,42 @@ from pyspark.sql import functions as F
 from visionframe.llm.rows import table
 from visionframe.session import ship_package
 
-TOKENIZER = "byte_bpe_50k.json"
-POOL = 4096  # waiting pieces
-CACHED = 300_000  # words
+TOKENIZER = "byte_bpe_50k.tiktoken"
+#: How the vocabulary splits text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE = 1 << 20  # characters of a long text that are tokenised at once
+CUT = re.compile(r"\S(?= \S)")
+POOL = 4096  # waiting pieces
 
 
-class WordCachingTokenizer:
-    """Token ids as bytes (little-endian unsigned 32-bit), with a cache of words.
+class ByteTokenizer:
+    """Token ids of a byte-level BPE vocabulary given as ranked byte strings.
 
-    A byte-level BPE vocabulary never joins what a space between two visible
-    characters separates, so a text's ids are those of its words with the
-    space before them.  Cached words make this several times as fast as
-    encoding whole texts.
+    The strings of special tokens are ordinary text.  Such a vocabulary never
+    joins what a space between two visible characters separates, so very long
+    texts are cut there and encoded slice by slice.
     """
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.cache: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        if re.search(r" \s|\s ", text):
-            words = re.split(r"(?<=\S)(?= \S)", text)
-        else:
-            first, *others = text.split(" ")
-            words = [first, *[" " + w for w in others]]
-        if len(self.cache) > CACHED:
-            self.cache.clear()
-        new = list({w for w in words if w not in self.cache})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.cache[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self.cache.__getitem__, words))
+    def __init__(self, ranks: bytes):
+        import tiktoken
+
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        self.encoding = tiktoken.Encoding(
+            "corpus",
+            pat_str=PATTERN,
+            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
+            special_tokens={},
+        )
 
     def ids(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
         parts, at = [], 0
-        while len(text) - at > SLICE:
-            cut = re.compile(r"\S(?= \S)").search(text, at + SLICE)
-            if not cut:
-                break
-            parts.append(self._encode(text[at : cut.end()]))
-            at = cut.end()
-        return b"".join([*parts, self._encode(text[at:])])
+        while at < len(text):
+            cut = CUT.search(text, at + SLICE)
+            end = cut.end() if cut else len(text)
+            parts.append(np.array(self.encoding.encode_ordinary(text[at:end]), "<u4").tobytes())
+            at = end
+        return b"".join(parts)
 
 
 def least_slack(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -171,20 +163,20 @@ def pack_documents(
     integers.  Every document ends with ``end_id``, so null and empty texts are
     that one token.  Rows that repeat an id are packed as documents of their
     own.  Other columns are not read; an empty table gives no rows.
-    ``tokenizer`` is the path of a byte-level BPE definition, by default the
-    one in the folder that ``TOKENIZER_DIR`` names.
+    ``tokenizer`` is the path of a byte-level BPE vocabulary as ranked tokens,
+    by default the one in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     ship_package(docs.sparkSession)
-    with open(path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(path, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, doc_type = WordCachingTokenizer(definition.value), None
+        tokens, doc_type = ByteTokenizer(ranks.value), None
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
 
         def placed() -> pa.RecordBatch:
@@ -196,7 +188,7 @@ def pack_documents(
         for batch in batches:
             doc_type = batch["doc_id"].type
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                packer.add(doc.as_py(), words.ids(text.as_py() or "") + end)
+                packer.add(doc.as_py(), tokens.ids(text.as_py() or "") + end)
                 if len(packer.placed) >= POOL:
                     yield placed()
         packer.pack()
