@@ -32,7 +32,7 @@ from visionframe.llm.rows import stored, table
 from visionframe.session import ship_package
 
 LENGTH = 50  # bytes of a passage
-TRIGGER = 16  # bytes that the rolling hash covers
+TRIGGER = 20  # bytes that the rolling hash covers
 SLICE = 1 << 20  # bytes of a long text that are parsed at once
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(256).integers(0, 2**64, 256, dtype=np.uint64)
@@ -59,10 +59,10 @@ def parse(data: np.ndarray) -> tuple[np.ndarray, ...]:
         size *= 2
     n = len(data) - LENGTH + 1
     suffixes = _mixed(hashes[32][:n] * _power(18) + hashes[16][32 : 32 + n] * _power(2) + hashes[2][48 : 48 + n])
-    triggers = _mixed(hashes[TRIGGER])
+    triggers = _mixed(hashes[16][: 16 - TRIGGER] * _power(TRIGGER - 16) + hashes[TRIGGER - 16][16:])
     place = np.uint64(SLICE * 2 - 1)
     least = (triggers & ~place) | np.arange(len(triggers), dtype=np.uint64)
-    for step in (1, 2, 4, 8, 16, LENGTH - TRIGGER + 1 - 32):
+    for step in (1, 2, 4, 8, LENGTH - TRIGGER + 1 - 16):
         least = np.minimum(least[:-step], least[step:])
     at = (least[:n] & place).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
@@ -81,11 +81,12 @@ def label(trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return (phrase & ~np.uint64(0xFFFF)) | (trigger & np.uint64(0xFFFF))
 
 
-def _dealt(docs: np.ndarray, triggers: np.ndarray, phrases: np.ndarray, parts: int) -> pa.RecordBatch:
+def _dealt(docs: np.ndarray, triggers: np.ndarray, phrases: np.ndarray, parts: int, suffixes: bool) -> pa.RecordBatch:
     """One row per part of the trigger range with packed columns.
 
     Of equal phrases only that of the smallest document is sent to be
-    compared; the others are known to be repeats and travel as such (trigger 0).
+    compared; the others are known to be repeats and travel as such (``top`` 0).
+    Single suffixes need no trigger beside their own hash (``top`` 1).
     """
     order = np.lexsort((docs, phrases))
     docs, triggers, phrases = docs[order], triggers[order], phrases[order]
@@ -96,7 +97,7 @@ def _dealt(docs: np.ndarray, triggers: np.ndarray, phrases: np.ndarray, parts: i
     docs, triggers, phrases, known = docs[keep], triggers[keep], phrases[keep], known[keep]
     marks = label(triggers, phrases)
     part = (np.where(known, _mixed(docs.view(np.uint64)), triggers) >> np.uint64(16)) % np.uint64(parts)
-    top = np.where(known, 0, (triggers >> np.uint64(32)) | np.uint64(1)).astype("<u4")
+    top = np.where(known, 0, 1 if suffixes else (triggers >> np.uint64(32)) | np.uint64(2)).astype("<u4")
     order = np.lexsort((docs, part))
     ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
     cut = [order[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -123,7 +124,7 @@ def _compared(group: pa.Table) -> pa.Table:
     earliest = docs[np.maximum.accumulate(np.where(new, places, 0))]
     repeat = (docs > earliest) | (top == 0)
     kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_top))
-    open_ = ~repeat & (np.repeat(kinds, np.diff(np.append(np.flatnonzero(new_top), len(docs)))) > 1)
+    open_ = ~repeat & (top != 1) & (np.repeat(kinds, np.diff(np.append(np.flatnonzero(new_top), len(docs)))) > 1)
     told = repeat | open_
     return pa.table({"doc_id": docs[told], "mark": marks[told].view(np.int64), "repeat": repeat[told]})
 
@@ -141,12 +142,12 @@ def _marks(column: pa.Array, i: int) -> np.ndarray:
     return np.empty(0, np.uint64) if value is None else value.to_numpy().view(np.uint64)
 
 
-def _gathered(batches, parts: int, marks_of) -> Iterator[pa.RecordBatch]:
+def _gathered(batches, parts: int, marks_of, suffixes: bool) -> Iterator[pa.RecordBatch]:
     """Deal out what ``marks_of(batch, i, text)`` yields as (trigger, phrase) arrays, some million at a time."""
     docs, triggers, phrases, n = [], [], [], 0
 
     def dealt() -> pa.RecordBatch:
-        return _dealt(np.concatenate(docs), np.concatenate(triggers), np.concatenate(phrases), parts)
+        return _dealt(np.concatenate(docs), np.concatenate(triggers), np.concatenate(phrases), parts, suffixes)
 
     for batch in batches:
         for i, text in enumerate(batch["text"]):
@@ -234,10 +235,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             )
 
     known = texts.where("doc_id IS NOT NULL")
-    phrases = stored(_by_document(known.mapInArrow(lambda batches: _gathered(batches, parts, phrase_marks), DEALT)))
+    phrases = stored(_by_document(known.mapInArrow(lambda batches: _gathered(batches, parts, phrase_marks, False), DEALT)))
     packed = known.mapInArrow(_packed_text, texts.schema)
     unsure = packed.join(phrases.where(F.size("open") > 0).select("doc_id", "open"), "doc_id")
-    suffixes = _by_document(unsure.mapInArrow(lambda batches: _gathered(batches, parts, suffix_marks), DEALT))
+    suffixes = _by_document(unsure.mapInArrow(lambda batches: _gathered(batches, parts, suffix_marks, True), DEALT))
     judged = (
         full.mapInArrow(_packed_text, full.schema)
         .join(phrases.where(F.size("repeats") > 0).select("doc_id", "repeats"), "doc_id", "left")
