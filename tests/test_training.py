@@ -72,7 +72,7 @@ def test_spark_epoch_equals_local_numpy_epoch(spark):
         [(i, [float(v) for v in X[i]], int(y[i])) for i in range(n)], "sample_id long, x array<double>, label_idx int"
     )
     cfg = T.TrainConfig(epochs=1, batch_size=8, lr=0.01)
-    got, loss, acc = T.train_one_epoch(rows, T.HeadParams.zeros(k, d), cfg, 1, 0.01, n)
+    got, loss, acc = T.train_one_epoch(rows, T.HeadParams.zeros(k, d), cfg, 1, 0.01)
     order = [r["sample_id"] for r in rows.withColumn(
         "_o", F.md5(F.concat_ws(":", F.lit("42"), F.lit("1"), F.lit("shuffle"), F.col("sample_id").cast("string")))
     ).orderBy("_o", "sample_id").collect()]

@@ -67,12 +67,16 @@ def apply_model(
     tensors: DataFrame,
     make_predict_fn: Callable[[], Callable[[np.ndarray], np.ndarray]],
     shape: tuple[int, int, int] = (3, 224, 224),
-    out_dim: int = POOLED_DIM,
+    out_dim: int | None = None,
     batch_size: int = 64,
     input_col: str = "tensor",
     output_col: str = "features",
 ) -> DataFrame:
-    """Add ``output_col`` (``array<float>``) by running the network over ``input_col`` tensors."""
+    """Add ``output_col`` (``array<float>``) by running the network over ``input_col`` tensors.
+
+    Every row is returned, whatever the network's width.  With ``out_dim``, a
+    result of another width is an error.
+    """
     from pyspark.ml.functions import predict_batch_udf
     from pyspark.sql.types import ArrayType, FloatType
 
@@ -84,4 +88,8 @@ def apply_model(
         input_tensor_shapes=[list(shape)],
     )
     out = tensors.withColumn(output_col, udf(F.col(input_col)))
-    return out.where(F.size(output_col) == out_dim) if out_dim else out
+    if out_dim is None:
+        return out
+    width = F.size(output_col)
+    told = F.concat(F.lit(f"expected {out_dim} features, the network gave "), width.cast("string"))
+    return out.withColumn(output_col, F.when(width != out_dim, F.raise_error(told)).otherwise(F.col(output_col)))

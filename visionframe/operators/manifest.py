@@ -51,28 +51,25 @@ def normalize_paths(rows: DataFrame) -> DataFrame:
     return rows.withColumn("path", forward_slashes("path"))
 
 
-def read_manifest(rows: DataFrame, split: str | None = "train", strict: bool = True) -> DataFrame:
-    """Rows of the manifests of one split (all when ``split`` is None), path and label stripped.
+def read_manifest(rows: DataFrame, manifest: str | None = None, strict: bool = False) -> DataFrame:
+    """Rows of one manifest (of all when ``manifest`` is None), path and label stripped.
 
-    A null path or label is an error naming the manifest and line when
-    ``strict``; otherwise such rows are left out (see :func:`null_field_rows`).
+    A null path or label is an empty field and is read as empty text.  With
+    ``strict``, a row with an empty field is an error that names its manifest
+    and line; :func:`empty_field_rows` lists such rows.
     """
-    picked = rows if split is None else rows.where(manifest_split("manifest") == split)
+    picked = rows if manifest is None else rows.where(F.col("manifest") == manifest)
     out = picked.select(
-        "manifest", "line_no", strip_ws("path").alias("path"), strip_ws("label").alias("label")
+        "manifest", "line_no", *[F.coalesce(strip_ws(c), F.lit("")).alias(c) for c in ("path", "label")]
     )
-    bad = out.where(F.col("path").isNull() | F.col("label").isNull())
-    if strict:
-        if not bad.isEmpty():
-            raise ManifestError(f"null path or label at {_describe_rows(bad)}")
-        return out
-    return out.where(F.col("path").isNotNull() & F.col("label").isNotNull())
-
-
-def null_field_rows(rows: DataFrame, split: str | None = "train") -> DataFrame:
-    """The rows :func:`read_manifest` rejects: a null path or label."""
-    picked = rows if split is None else rows.where(manifest_split("manifest") == split)
-    return picked.where(F.col("path").isNull() | F.col("label").isNull()).select("manifest", "line_no")
+    if strict and not (bad := empty_field_rows(out)).isEmpty():
+        raise ManifestError(f"empty path or label at {_describe_rows(bad)}")
+    return out
+
+
+def empty_field_rows(read: DataFrame) -> DataFrame:
+    """Manifest and line of the rows from :func:`read_manifest` whose path or label is empty."""
+    return read.where((F.col("path") == "") | (F.col("label") == "")).select("manifest", "line_no")
 
 
 def filter_classes(rows: DataFrame, classes: str | Iterable[str] | None, strict: bool = True) -> DataFrame:

@@ -109,11 +109,11 @@ def split_leakage(rows: DataFrame, files: DataFrame, root: str) -> DataFrame:
         .select(clean_path("path").alias("path"), manifest_split("manifest").alias("split"))
         .distinct()
     )
-    digests = files.where(F.length("content") > 0).select(
-        F.col("path").alias("_file_path"), content_digest().alias("digest")
+    digests = files.select(
+        F.col("path").alias("_file_path"), F.when(F.length("content") > 0, content_digest()).alias("digest")
     )
     with_digest = listed.withColumn("_file_path", F.concat(F.lit(root), "path")).join(
-        digests, "_file_path", "left"
+        digests, "_file_path"
     ).drop("_file_path")
     path_splits = with_digest.groupBy("path", "digest").agg(F.collect_set("split").alias("own_splits"))
     by_digest = (

@@ -39,10 +39,10 @@ def class_quotas(counts: DataFrame, n_total: int, n_train: int) -> DataFrame:
     The left-over places and the remainder order are windows over the count
     table itself (one row per class), so no driver round trip is needed.
     """
-    product = F.col("n") * F.lit(n_train)
-    base = counts.withColumns(
-        {"_floor": F.floor(product / F.lit(n_total)).cast("long"), "_rem": F.pmod(product, F.lit(n_total))}
-    )
+    # Decimals hold the product of two row counts exactly, however many rows a class has.
+    product = f"CAST(n AS DECIMAL(18, 0)) * CAST({n_train} AS DECIMAL(18, 0))"
+    total = f"CAST({n_total} AS DECIMAL(18, 0))"
+    base = counts.withColumns({"_floor": F.expr(f"({product}) div {total}"), "_rem": F.expr(f"({product}) % {total}")})
     everything = Window.partitionBy()
     order = Window.orderBy(F.col("_rem").desc(), F.col("label"))
     leftover = F.lit(n_train) - F.sum("_floor").over(everything)
@@ -69,12 +69,13 @@ def stratified_split(
     label: str = "label",
     hex_digits: int = 3,
     check_classes: bool = True,
+    check_sides: bool = True,
 ) -> DataFrame:
     """Add ``split`` (``train`` or ``val``) to ``rows`` with an exact stratified hold-out.
 
     Errors: fraction outside (0, 1); a null or repeated key; and, with
-    ``check_classes``, a class with fewer than 2 rows or either side with
-    fewer rows than there are classes.  Without ``check_classes`` the quota
+    ``check_classes``, a class with fewer than 2 rows or, with ``check_sides``
+    too, either side with fewer rows than there are classes.  Without ``check_classes`` the quota
     rule still applies, so a one-row class may keep its row in train.
     """
     if not 0.0 < float(fraction) < 1.0:
@@ -99,7 +100,7 @@ def stratified_split(
     if check_classes and shape["small"]:
         raise SplitError(f"classes with fewer than 2 rows: {list(shape['small'])}")
     n_train, n_val = split_sizes(n_total, fraction)
-    if check_classes and (n_train < n_classes or n_val < n_classes):
+    if check_classes and check_sides and (n_train < n_classes or n_val < n_classes):
         raise SplitError(
             f"{n_train} training and {n_val} validation rows cannot hold {n_classes} classes each"
         )
@@ -122,12 +123,13 @@ def prepare_splits(
     train_folder: str = "train",
     test_folder: str = "val",
     check_classes: bool = True,
+    base: str | None = None,
 ) -> DataFrame:
     """Turn a labelled image tree into ``path, label, split`` rows.
 
     Folder ``train_folder`` is split into train and val by
     :func:`stratified_split`; folder ``test_folder`` becomes the test split.
-    ``path`` is relative to ``root``.  Either folder yielding no image, before
+    ``path`` is relative to ``base``, by default ``root``.  Either folder yielding no image, before
     or after the class filter, is an error.
     """
     train = scan_labeled_folders(files, f"{root}{train_folder}/")
@@ -142,10 +144,10 @@ def prepare_splits(
         for name, part in ((train_folder, train), (test_folder, test)):
             if part.isEmpty():
                 raise SplitError(f"folder {name!r} yields no image of classes {items!r}")
-    split_train = stratified_split(train, fraction=fraction, seed=seed, check_classes=check_classes)
+    split_train = stratified_split(train, fraction=fraction, seed=seed, check_classes=check_classes, check_sides=False)
     test_rows = test.withColumn("split", F.lit("test"))
     both = split_train.unionByName(test_rows)
-    return both.select(relative_to("path", root).alias("path"), "label", "split")
+    return both.select(relative_to("path", base or root).alias("path"), "label", "split")
 
 
 def split_counts(splits: DataFrame) -> DataFrame:
@@ -169,10 +171,10 @@ def incremental_split(
 ) -> DataFrame:
     """Split files before ``cutoff`` exactly; give each later file val with probability ``fraction``.
 
-    Later files are drawn one by one from ``md5(seed:path)``, so adding files
+    A cutoff given as text is in UTC.  Later files are drawn one by one from ``md5(seed:path)``, so adding files
     never moves a file already assigned.  Returns ``path, label, split, is_new``.
     """
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = F.lit(f"{cutoff}+00:00" if isinstance(cutoff, str) else cutoff).cast("timestamp")
     old = train_files.where(F.col(time_col) < cut).select("path", "label")
     new = train_files.where(F.col(time_col) >= cut).select("path", "label")
     old_split = stratified_split(old, fraction=fraction, seed=seed, check_classes=False).withColumn(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from visionframe.functions.paths import is_image_path, strip_ws
 from visionframe.operators import labels as label_ops
 from visionframe.operators import manifest as ops
+from visionframe.session import fresh_work_dir
 from visionframe.sources.listing import scan_image_files, scan_labeled_folders
 from visionframe.sources.tables import IMAGE_ROOT, read_table
 
@@ -84,19 +85,18 @@ FROM c
 """
 
 
-def run_read_manifest(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
-    """Rows of the train manifests with stripped path and label.
-
-    Rows with a null path or label are set aside here; the strict reader
-    (:func:`visionframe.operators.manifest.read_manifest`) fails on them.
-    """
-    rows = read_table(spark, data_dir, "manifest_rows")
-    return ops.read_manifest(rows, split=split, strict=False)
+def run_read_manifest(
+    spark: SparkSession, data_dir: str, manifest: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Rows of all manifests, or of one, with stripped path and label; rows with an empty field are listed in a table."""
+    rows = ops.read_manifest(read_table(spark, data_dir, "manifest_rows"), manifest, strict)
+    ops.empty_field_rows(rows).write.parquet(f"{fresh_work_dir(spark, 'read_manifest')}/empty_fields")
+    return rows
 
 
 READ_MANIFEST_SQL = f"""
-SELECT manifest, line_no, {_strip_sql('path')} AS path, {_strip_sql('label')} AS label
-FROM manifest_rows WHERE {_SPLIT_SQL} = 'train' AND path IS NOT NULL AND label IS NOT NULL
+SELECT manifest, line_no, coalesce({_strip_sql('path')}, '') AS path, coalesce({_strip_sql('label')}, '') AS label
+FROM manifest_rows
 """
 
 
@@ -310,7 +310,6 @@ FROM k LEFT JOIN f ON f.label_idx = k.label_idx LEFT JOIN h ON h.model = k.model
 
 def run_repair_manifest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifests rewritten with forward slashes to a new folder, then read back."""
-    from visionframe.session import fresh_work_dir
     from visionframe.sources.manifest_files import read_repaired, write_repaired
 
     rows = read_table(spark, data_dir, "manifest_rows")
@@ -326,7 +325,6 @@ SELECT manifest, line_no, replace(path, '\\', '/') AS path, label, comment FROM
 
 def run_write_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split table written as one headed CSV per split, twice, then read back."""
-    from visionframe.session import fresh_work_dir
     from visionframe.sources.manifest_files import read_split_manifests, write_split_manifests
 
     rows = read_table(spark, data_dir, "manifest_rows")

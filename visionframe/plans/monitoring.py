@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visionframe.operators import scoring as ops
 from visionframe.plans.scoring import SCORED_CTE, load_scored
+from visionframe.sources.tables import read_table
 
 NOISE_MIN_PROB = 0.9
 
@@ -19,26 +20,27 @@ def run_label_noise_candidates(spark: SparkSession, data_dir: str, min_prob: flo
     head gives it at least ``min_prob``: ``path, label, pred_label,
     n_models, min_prob``.  The grouping is by path with map-side combining.
     """
+    n_heads = read_table(spark, data_dir, "model_heads").select("model").distinct().count()
     scored = ops.scored_only(load_scored(spark, data_dir, split="train"))
     per_path = scored.groupBy("path", "label").agg(
-        F.count(F.lit(1)).alias("n_models"),
+        F.count_distinct("model").alias("n_models"),
         F.count_distinct("pred_label").alias("_n_preds"),
         F.min("pred_label").alias("pred_label"),
         F.min("top_prob").alias("min_prob"),
     )
     return per_path.where(
-        (F.col("_n_preds") == 1) & (F.col("pred_label") != F.col("label")) & (F.col("min_prob") >= min_prob)
+        (F.col("n_models") == n_heads) & (F.col("_n_preds") == 1) & (F.col("pred_label") != F.col("label")) & (F.col("min_prob") >= min_prob)
     ).select("path", "label", "pred_label", "n_models", "min_prob")
 
 
 LABEL_NOISE_CANDIDATES_SQL = f"""
 WITH {SCORED_CTE},
-p AS (SELECT s.path, s.label, h.label AS pred_label, s.top_prob FROM scored s
+p AS (SELECT s.path, s.model, s.label, h.label AS pred_label, s.top_prob FROM scored s
       JOIN model_heads h ON h.model = s.model AND h.class_idx = s.pred_idx WHERE s.split = 'train'),
-g AS (SELECT path, label, count(*) AS n_models, count(DISTINCT pred_label) AS n_preds, min(pred_label) AS pred_label,
+g AS (SELECT path, label, count(DISTINCT model) AS n_models, count(DISTINCT pred_label) AS n_preds, min(pred_label) AS pred_label,
              min(top_prob) AS min_prob FROM p GROUP BY path, label)
 SELECT path, label, pred_label, n_models, min_prob FROM g
-WHERE n_preds = 1 AND pred_label <> label AND min_prob >= {NOISE_MIN_PROB}
+WHERE n_models = (SELECT count(DISTINCT model) FROM model_heads) AND n_preds = 1 AND pred_label <> label AND min_prob >= {NOISE_MIN_PROB}
 """
 
 

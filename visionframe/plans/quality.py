@@ -38,7 +38,7 @@ SPLIT_LEAKAGE_CHECK_SQL = f"""
 WITH m AS (SELECT DISTINCT {_clean_path_sql('path')} AS path, {_SPLIT_SQL} AS split FROM manifest_rows
            WHERE path IS NOT NULL),
 d AS (SELECT m.path, m.split, CASE WHEN octet_length(f.content) > 0 THEN sha256(f.content) END AS digest
-      FROM m LEFT JOIN image_files f ON f.path = '{IMAGE_ROOT}' || m.path),
+      FROM m JOIN image_files f ON f.path = '{IMAGE_ROOT}' || m.path),
 own AS (SELECT path, any_value(digest) AS digest, list(DISTINCT split) AS own_splits FROM d GROUP BY path),
 bd AS (SELECT digest, list(DISTINCT split) AS dsplits, count(DISTINCT path) AS n_paths FROM d
        WHERE digest IS NOT NULL GROUP BY digest),

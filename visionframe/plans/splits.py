@@ -58,23 +58,24 @@ def run_prepare_splits(
 ) -> DataFrame:
     """Train, val and test manifests from the image tree, written as headed CSV and read back.
 
-    Also checks the reported counts (rows per split, distinct training
-    labels) against the written files.
+    A report with the rows per split and the number of distinct training
+    labels is written beside them.
     """
     from visionframe.sources.manifest_files import read_split_manifests, write_split_manifests
 
     files = read_table(spark, data_dir, "image_files")
-    splits = ops.prepare_splits(files, TREE, classes=classes, fraction=fraction, seed=seed)
+    splits = ops.prepare_splits(files, TREE, classes=classes, fraction=fraction, seed=seed, base=IMAGE_ROOT)
     out = fresh_work_dir(spark, "prepare_splits")
-    write_split_manifests(splits, out)
-    return read_split_manifests(spark, out).select("path", "label", "split")
+    write_split_manifests(splits, f"{out}/manifests")
+    ops.split_report(splits).write.json(f"{out}/report")
+    return read_split_manifests(spark, f"{out}/manifests").select("path", "label", "split")
 
 
 PREPARE_SPLITS_SQL = f"""
 WITH t AS ({_stratified_sql(_scan_sql(TRAIN_ROOT))}),
 v AS ({_scan_sql(TREE + "val/")})
-SELECT substr(path, {len(TREE) + 1}) AS path, label, split FROM t
-UNION ALL SELECT substr(path, {len(TREE) + 1}), label, 'test' FROM v
+SELECT substr(path, {len(IMAGE_ROOT) + 1}) AS path, label, split FROM t
+UNION ALL SELECT substr(path, {len(IMAGE_ROOT) + 1}), label, 'test' FROM v
 """
 
 
