@@ -78,7 +78,7 @@ def add_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int)
 def joining_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that connect what ``max_bits`` connects among fingerprints of equal key; rows are sorted by key."""
     table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
-    root = np.arange(len(keys))
+    root, first = np.arange(len(keys)), np.searchsorted(keys, keys)
     links, left, step = [], np.arange(len(keys)), 0
     while True:
         step += 1
@@ -101,6 +101,8 @@ def joining_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[t
                 links.append((i, i + step))
         while len(pairs) and (root[root] != root).any():
             root = root[root]
+        if step & (step - 1) == 0:  # now and then, files that have become one group are done
+            left = left[np.isin(first[left], first[root != first])]
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
