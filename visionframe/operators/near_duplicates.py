@@ -6,12 +6,9 @@ left neighbour.  Similar-looking images have hashes a few bits apart.
 
 Exact copies (identical hashes) are first collapsed into one group per hash
 with a grouped aggregation, so a group of copies holding a third of all
-images costs one row.  Distinct hashes are then paired exactly up to a
-Hamming distance of 2: two such hashes differ in at most 2 of their 8
-bytes, so they agree on one of the 28 ways of keeping 6 bytes.  Every hash
-emits its 28 masked keys; an equi-join on (mask, key) finds all candidate
-pairs, which share 48 bits, and the full 64 bits are then checked.  No
-candidate list is cut short.
+images costs one row.  Distinct hashes up to a Hamming distance of 2 are then
+paired exactly: each is filed under itself and its one-bit neighbours, and two
+hashes meet in a file when each is at most one bit away from it.
 """
 
 from __future__ import annotations
@@ -24,8 +21,6 @@ from pyspark.sql import functions as F
 from visionframe.functions import imaging
 from visionframe.session import ship_package
 
-MAX_DISTANCE = 2
-
 
 def difference_hash(img: np.ndarray) -> int:
     """64-bit difference hash of an RGB image, as a signed 64-bit integer."""
@@ -70,34 +65,20 @@ def hash_groups(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _byte_masks() -> list[int]:
-    """The 28 masks that keep 6 of the 8 bytes of a 64-bit hash, as signed 64-bit values."""
-    masks = []
-    for i in range(8):
-        for j in range(i + 1, 8):
-            m = 0xFFFFFFFFFFFFFFFF & ~(0xFF << (8 * i)) & ~(0xFF << (8 * j))
-            masks.append(m - (1 << 64) if m >= (1 << 63) else m)
-    return masks
-
-
 def near_pairs(groups: DataFrame) -> DataFrame:
     """Pairs of distinct hashes at Hamming distance 1 or 2: ``dhash_a < dhash_b`` and ``distance``.
 
-    Two hashes within distance 2 differ in at most 2 of their 8 bytes, so
-    they agree exactly on one of the 28 ways to keep 6 bytes.  Each hash
-    emits those 28 masked keys; an equi-join on (mask, key) finds every such
-    pair, and candidates always share 48 bits.
+    Every hash is filed under itself and its 64 one-bit neighbours.  Two
+    hashes share a file exactly when they are within distance 2, and no file
+    holds more than 65 hashes.
     """
-    masks = F.array(*[F.lit(m).cast("long") for m in _byte_masks()])
-    keyed = groups.select("dhash", F.posexplode(masks).alias("mask_id", "mask")).withColumn(
-        "key", F.col("dhash").bitwiseAND(F.col("mask"))
-    ).drop("mask")
-    other = keyed.select(F.col("dhash").alias("other"), "mask_id", "key")
-    cands = keyed.join(other, ["mask_id", "key"], "inner").where(F.col("dhash") < F.col("other"))
+    flips = F.array(*[F.lit(x).cast("long") for x in [0, *(1 << i for i in range(63)), -(1 << 63)]])
+    filed = groups.select("dhash", F.explode(flips).alias("flip")).select("dhash", F.col("dhash").bitwiseXOR(F.col("flip")).alias("key"))
+    other = filed.select(F.col("dhash").alias("other"), "key")
+    cands = filed.join(other, "key").where(F.col("dhash") < F.col("other"))
     distance = F.bit_count(F.col("dhash").bitwiseXOR(F.col("other")))
     return (
         cands.select(F.col("dhash").alias("dhash_a"), F.col("other").alias("dhash_b"), distance.cast("int").alias("distance"))
-        .where(F.col("distance") <= MAX_DISTANCE)
         .distinct()
     )
 

@@ -16,6 +16,7 @@ from visionframe.operators import scoring as ops
 from visionframe.plans.scoring import FEATURE_DIM, SCORED_CTE
 from visionframe.session import fresh_work_dir
 from visionframe.sources import evaluation_files as ef
+from visionframe.sources.class_names import compare_class_index, require_agreement
 from visionframe.sources.tables import read_table
 
 
@@ -85,7 +86,10 @@ def latest_per_path(samples: DataFrame) -> DataFrame:
 
 
 def run_evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test manifest with each stored head; count missing and unknown rows."""
+    """Score the test manifest with each stored head; count missing and unknown rows.
+
+    The class report and confusion matrix of the scored rows are written.
+    """
     rows = read_table(spark, data_dir, "manifest_rows")
     heads = _heads(spark, data_dir)
     packed = ops.pack_heads(heads)
@@ -100,7 +104,12 @@ def run_evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = joined.withColumn("valid", F.coalesce("valid", F.lit(False)))
     scored = ops.with_outcomes(ops.linear_head_scores(joined, packed, salt_key="line_no"))
+    scored = scored.select("model", "valid", "has_feature", "label_idx", "pred_idx", "loss", "correct").checkpoint(eager=True)
     ok = F.col("valid") & F.col("label_idx").isNotNull()
+    out = fresh_work_dir(spark, "evaluate_saved_model")
+    counts = M.outcome_counts(scored.where(ok), ["model"])
+    ef.write_report(M.classification_report(counts, ["model"], _names(heads)), out)
+    ef.write_confusion(M.confusion_matrix(counts, ["model"]), out)
     stats = scored.groupBy("model").agg(
         F.count(F.when(ok, 1)).alias("n"),
         F.count(F.when(~F.col("has_feature"), 1)).alias("n_missing"),
@@ -148,11 +157,16 @@ FROM s GROUP BY model
 
 
 def predict_records(
-    features: DataFrame, heads: DataFrame, model: str, prefix: str, k: int = 3
+    features: DataFrame, heads: DataFrame, model: str, prefix: str, k: int = 3, class_list: DataFrame | None = None
 ) -> DataFrame:
-    """Top-k ``(label, prob)`` records per distinct image path under ``prefix`` for one model."""
+    """Top-k ``(label, prob)`` records per distinct image path under ``prefix`` for one model.
+
+    A ``class_list`` (``label_idx, label``) that disagrees with the head's label index is an error.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
+    if class_list is not None:
+        require_agreement(compare_class_index(class_list, heads.where(F.col("model") == model)), model)
     picked = features.where((F.col("model") == model) & starts_with("path", prefix))
     samples = ops.prepare_samples(picked, FEATURE_DIM).where("valid")
     latest = latest_per_path(samples)

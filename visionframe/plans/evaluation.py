@@ -191,12 +191,13 @@ def compare_heads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[t
 
 
 def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model comparison on the test split, written as a headed CSV and read back."""
+    """Model comparison on the test split, written as a headed CSV beside the list of heads that failed."""
     from visionframe.session import fresh_work_dir
-    from visionframe.sources.evaluation_files import read_comparison, write_comparison
+    from visionframe.sources.evaluation_files import read_comparison, write_comparison, write_failed
 
-    comparison, _failed = compare_heads(spark, data_dir)
+    comparison, failed = compare_heads(spark, data_dir)
     out = fresh_work_dir(spark, "compare_models")
+    write_failed(spark.createDataFrame(failed, "model string, reason string"), out)
     write_comparison(comparison, out)
     return read_comparison(spark, out)
 

@@ -15,7 +15,9 @@ from visionframe.functions.paths import is_image_path, strip_ws
 from visionframe.operators import labels as label_ops
 from visionframe.operators import manifest as ops
 from visionframe.session import fresh_work_dir
+from visionframe.sources.keyed_store import merge_into, read_current
 from visionframe.sources.listing import scan_image_files, scan_labeled_folders
+from visionframe.sources.manifest_files import read_split_manifests, write_split_manifests
 from visionframe.sources.tables import IMAGE_ROOT, read_table
 
 DEFAULT_CLASSES = "velora, NA,007,,dusk bloom"
@@ -193,8 +195,16 @@ WHERE path NOT IN (SELECT 'file:/data/imgsets/' || {_clean_path_sql('path')} FRO
 
 
 def run_merge_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per clean path with line count, splits, labels and a conflict flag."""
-    return ops.merge_manifests(read_table(spark, data_dir, "manifest_rows"))
+    """One row per clean path with line count, splits, labels and a conflict flag, upserted by path."""
+    table = fresh_work_dir(spark, "manifest_table")
+    upsert_manifests(spark, table, read_table(spark, data_dir, "manifest_rows"))
+    return read_current(spark, table).drop("merged_at")
+
+
+def upsert_manifests(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Merge manifest rows into the table at ``table``; of each path the latest merge counts."""
+    merged = ops.merge_manifests(rows).withColumn("merged_at", F.current_timestamp())
+    merge_into(spark, table, merged, ["path"], "merged_at")
 
 
 MERGE_MANIFESTS_SQL = f"""
@@ -209,11 +219,17 @@ GROUP BY p
 
 
 def run_validate_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest rows that would stop a run, each with the first rule it fails."""
+    """Manifest rows that would stop a run, each with the first rule it fails.
+
+    They are written to a quarantine table, and the others as clean manifests.
+    """
     rows = read_table(spark, data_dir, "manifest_rows")
     files = read_table(spark, data_dir, "image_files")
-    _good, bad = ops.validate_manifests(rows, files, IMAGE_ROOT)
-    return bad
+    good, bad = ops.validate_manifests(rows, files, IMAGE_ROOT)
+    out = fresh_work_dir(spark, "validate_manifests")
+    write_split_manifests(good, f"{out}/clean")
+    bad.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 VALIDATE_MANIFESTS_SQL = f"""
@@ -325,8 +341,6 @@ SELECT manifest, line_no, replace(path, '\\', '/') AS path, label, comment FROM
 
 def run_write_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split table written as one headed CSV per split, twice, then read back."""
-    from visionframe.sources.manifest_files import read_split_manifests, write_split_manifests
-
     rows = read_table(spark, data_dir, "manifest_rows")
     table = rows.select(
         F.regexp_extract("manifest", r"([^/\\]*?)(\.[^./\\]*)?$", 1).alias("split"),

@@ -34,6 +34,15 @@ def read_comparison(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read(spark, f"{out_dir}/comparison", COMPARISON_SCHEMA)
 
 
+def write_failed(df: DataFrame, out_dir: str) -> None:
+    """Models left out of a comparison, with the reason."""
+    _write(df.select("model", "reason"), f"{out_dir}/failed")
+
+
+def read_failed(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _read(spark, f"{out_dir}/failed", "model string, reason string")
+
+
 def write_report(df: DataFrame, out_dir: str) -> None:
     cols = ["model", "row", "label_idx", "precision", "recall", "f1", "support"]
     _write(df.select(*cols), f"{out_dir}/class_report")

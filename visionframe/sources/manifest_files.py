@@ -35,10 +35,13 @@ CSV_READ_OPTIONS = {
 
 
 def write_split_manifests(table: DataFrame, out_dir: str) -> None:
-    """Write one headed ``path,label`` CSV folder per split (``split=<name>``), replacing earlier output."""
+    """Write one headed ``path,label`` CSV folder per split (``split=<name>``), replacing earlier output.
+
+    Adaptive execution deals a large split out to several tasks and files.
+    """
     (
         table.select("split", "path", "label")
-        .repartition("split")
+        .hint("rebalance", F.col("split"))
         .write.mode("overwrite")
         .options(**CSV_WRITE_OPTIONS)
         .partitionBy("split")
@@ -75,13 +78,14 @@ REPAIRED_SCHEMA = T.StructType(
 def write_repaired(rows: DataFrame, out_dir: str) -> None:
     """Write every manifest as headed CSV under ``out_dir``, one folder per manifest, in line order.
 
+    A large manifest becomes several files, each with one range of its lines.
     ``out_dir`` must be a new folder: input files are never overwritten.
     The data line number is kept as a trailing ``line_no`` column, which
     manifest readers ignore because they take columns by name.
     """
     (
         rows.select("path", "label", "comment", "line_no", "manifest")
-        .repartition("manifest")
+        .repartitionByRange("manifest", "line_no")
         .sortWithinPartitions("manifest", "line_no")
         .write.mode("errorifexists")
         .options(**CSV_WRITE_OPTIONS)

@@ -1,16 +1,17 @@
 """Prediction outputs: top-k JSON records and a per-model predictions table.
 
 Top-k records are JSON lines sorted by image path, with null fields kept.
-The predictions table is Parquet partitioned by model.  All unfinished
-models are scored by one job over one scan of the features, written with
-dynamic partition overwrite; after the job commits, each new partition gets
-a ``_SUCCESS`` marker.  A stopped run resumes by scoring only the models
-without a marker, and re-scoring a model replaces its partition, so no row
-is written twice.
+The predictions table is Parquet partitioned by model.  Models are scored one
+after the other, each by a job that reads only its features and commits its own
+partition.  A stopped run resumes with the models that have no ``_SUCCESS``
+marker, and scoring a model again replaces its partition, so no row is written
+twice.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,11 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
+def _partition(out_dir: str, model: str) -> str:
+    """The model's partition folder; characters that paths reserve are written as %XX, as Spark reads them."""
+    return f"{out_dir}/model=" + re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{}\[\]^]""", lambda c: f"%{ord(c[0]):02X}", model)
+
+
 def score_into_table(
     spark: SparkSession, features: DataFrame, heads: DataFrame, out_dir: str, dim: int = 32
 ) -> list[str]:
@@ -45,22 +51,13 @@ def score_into_table(
     """
     packed = ops.pack_heads(heads)
     models = sorted(r[0] for r in packed.select("model").collect())
-    pending = [m for m in models if not _committed(spark, f"{out_dir}/model={m}")]
-    if not pending:
-        return []
-    todo = F.col("model").isin(pending)
-    samples = ops.prepare_samples(features.where(todo), dim).where("valid")
-    scored = ops.with_outcomes(ops.linear_head_scores(samples, packed.where(todo)))
-    (
-        scored.select("model", "sample_id", "pred_idx", "pred_label", "top_prob", "loss")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model")
-        .parquet(out_dir)
-    )
+    pending = [m for m in models if not _committed(spark, _partition(out_dir, m))]
     for model in pending:
-        fs, path = _fs(spark, f"{out_dir}/model={model}/_SUCCESS")
-        fs.create(path, True).close()
+        own = F.col("model") == model
+        samples = ops.prepare_samples(features.where(own), dim).where("valid")
+        scored = ops.with_outcomes(ops.linear_head_scores(samples, packed.where(own)))
+        columns = ["sample_id", "pred_idx", "pred_label", "top_prob", "loss"]
+        scored.select(*columns).write.mode("overwrite").parquet(_partition(out_dir, model))
     return pending
 
 
