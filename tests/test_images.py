@@ -226,3 +226,19 @@ def test_rotation_given_angle_is_applied(spark):
         assert -15 <= r["angle"] <= 15
         assert r["data"] == imaging.rotate(img, r["angle"]).tobytes()
     assert math.isfinite(out[0]["angle"])
+
+
+def test_files_are_decoded_by_the_function_given(spark):
+    def grey_square(content):
+        if content != b"grey":
+            raise OSError("not grey")
+        return np.full((5, 5, 3), 128, np.uint8)
+
+    files = spark.createDataFrame([("a.webp", bytearray(b"grey")), ("b.jpg", bytearray(b"?")), ("c.txt", None)], "path string, content binary")
+    for preset in ("eval", "light", "strong"):
+        rows = {r["path"]: r for r in ops.preprocess_files(files, preset, 8, decode=grey_square).collect()}
+        assert set(rows) == {"a.webp", "b.jpg"}
+        assert list(rows["a.webp"]["shape"]) == [3, 8, 8] and len(rows["a.webp"]["tensor"]) == 192
+        assert rows["b.jpg"]["tensor"] is None and rows["b.jpg"]["reason"] == "not grey"
+    attempts = {r["path"]: r["reason"] for r in ops.decode_attempts(files, decode=grey_square).collect()}
+    assert attempts == {"a.webp": None, "b.jpg": "not grey"}

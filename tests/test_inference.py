@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from visionframe.operators.inference import apply_model, pooled_statistics_backbone
 from visionframe.operators.near_duplicates import hash_groups, near_pairs
 from visionframe.plans import inference as inf
+from visionframe.sources.model_tables import save_model_tables
+from visionframe.sources.tables import read_table
 
 
 def test_near_pairs_equal_brute_force(spark):
@@ -65,4 +68,18 @@ def test_predict_images_probabilities(spark, small_dir):
         probs = [p["prob"] for p in r["preds"]]
         assert len(probs) == 3 and probs == sorted(probs, reverse=True) and sum(probs) <= 1 + 1e-9
         assert r["top_label"] == r["preds"][0]["label"]
-    assert F is not None
+
+
+def test_predictions_beat_the_largest_class(spark, mid_dir):
+    rows = [(r["image"][len(inf.VAL_FOLDER) :].split("/"), r["top_label"]) for r in inf.run_predict_images(spark, mid_dir).collect()]
+    told = [(parts[0], top) for parts, top in rows if len(parts) > 1]
+    labels = [label for label, _ in told]
+    largest = max(labels.count(label) for label in set(labels))
+    assert sum(label == top for label, top in told) > 2 * largest
+
+
+def test_head_of_another_backbone_is_refused(spark, small_dir, tmp_path):
+    heads = read_table(spark, small_dir, "model_heads").where(F.col("model") == "cnn_small")
+    save_model_tables(heads, str(tmp_path / "head"))
+    with pytest.raises(inf.HeadError, match="cnn_small"):
+        inf.predict_files(spark, read_table(spark, small_dir, "image_files"), str(tmp_path / "head"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from visionframe.operators import manifest, splits, training
 from visionframe.operators.inference import apply_model
 from visionframe.operators.labels import LabelError
-from visionframe.sources.keyed_store import merge_into, read_current
+from visionframe.sources.keyed_store import compact, merge_into, read_current
 from visionframe.sources.model_tables import save_model_tables
 
 
@@ -25,6 +25,20 @@ def test_merge_after_an_interrupted_one(spark, tmp_path):
     assert {r["k"]: r["v"] for r in read_current(spark, table).collect()} == {1: 1, 2: 5, 3: 5}
 
 
+def test_compacted_table_takes_later_and_older_rows(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame([(k, v, v) for k, v in pairs], "k int, v int, at int")
+
+    table = str(tmp_path / "t")
+    compact(spark, table)
+    assert read_current(spark, table) is None
+    merge_into(spark, table, rows((1, 1), (2, 4)), ["k"], "at")
+    compact(spark, table)
+    (tmp_path / "t" / "full=00000003").mkdir()  # what a stopped compaction leaves
+    merge_into(spark, table, rows((1, 3), (2, 2), (None, 7)), ["k"], "at")
+    assert {r["k"]: r["v"] for r in read_current(spark, table).collect()} == {1: 3, 2: 4, None: 7}
+
+
 def test_networks_of_any_width(spark):
     def five_wide():
         return lambda batch: batch.reshape(len(batch), -1)[:, :5].astype(np.float32)

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from visionframe.operators import training as T
 from visionframe.operators.mixup import mixup
+from visionframe.operators.scoring import linear_head_scores, pack_heads
 from visionframe.plans import training as tr
+from visionframe.plans.training import head_table
+from visionframe.sources.model_tables import load_model_tables, save_model_tables
 
 
 def _loss(p, X, y):
@@ -137,3 +140,20 @@ def test_train_classifier_history(spark, mid_dir):
         assert 0.0 <= r["train_acc"] <= 1.0 and 0.0 <= r["val_acc"] <= 1.0
     best = max(r["val_acc"] for r in rows)
     assert best > 0.5
+
+
+def test_stored_normalised_head_gives_the_fitted_logits(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    params = T.HeadParams.zeros(3, 32, normalised=True)
+    for values in params.named().values():
+        values += rng.normal(size=values.shape)
+    X = rng.normal(size=(4, 32))
+    save_model_tables(head_table(spark, "m", ["a", "b", "c"], params, 224), str(tmp_path / "head"))
+    heads = load_model_tables(spark, str(tmp_path / "head"))
+    rows = spark.createDataFrame(
+        [(i, "m", None, x.tolist(), True) for i, x in enumerate(X)],
+        "sample_id long, model string, label string, vector array<double>, valid boolean",
+    )
+    assert all(r["normalised"] for r in heads.collect())
+    got = linear_head_scores(rows, pack_heads(heads), normalize=True).orderBy("sample_id").collect()
+    assert np.allclose([r["logits"] for r in got], T.forward(params, X)[0])

@@ -29,6 +29,9 @@ from visionframe.session import ship_package
 ROWS_PER_BATCH = 64
 """Rows per Arrow batch produced by the pixel jobs."""
 
+SPREAD_BYTES = 32 << 20
+"""Inputs with fewer bytes a core than this are dealt out over all cores."""
+
 IMAGE_SCHEMA = "path string, height int, width int, data binary"
 TENSOR_SCHEMA = "path string, shape array<int>, tensor array<float>"
 JITTER_ORDER = ("brightness", "contrast", "saturation", "hue")
@@ -38,10 +41,9 @@ class ImageDecodeError(ValueError):
     """An image file does not decode."""
 
 
-def _chunks(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
-    rows = table.to_pylist()
-    for i in range(0, len(rows), ROWS_PER_BATCH):
-        yield rows[i : i + ROWS_PER_BATCH]
+def _chunks(batch: pa.RecordBatch) -> Iterator[list[dict]]:
+    for i in range(0, batch.num_rows, ROWS_PER_BATCH):
+        yield batch.slice(i, ROWS_PER_BATCH).to_pylist()
 
 
 def _batch(schema: pa.Schema, rows: list[dict]) -> pa.RecordBatch:
@@ -62,22 +64,25 @@ def _ddl(df: DataFrame, cols: list[str]) -> str:
 def spread_for_pixels(df: DataFrame) -> DataFrame:
     """Give pixel work at least as many tasks as the cluster has cores.
 
-    Large inputs already arrive in many partitions and are left alone; a
-    small input (for example one Parquet row group) is spread by a
-    round-robin repartition so decoding does not run in a single task.
+    Large inputs already arrive in many partitions and are left alone.  An
+    input that Spark estimates at less than :data:`SPREAD_BYTES` a core may be
+    a single Parquet row group, so it is dealt out round-robin.
     """
     ship_package(df.sparkSession)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size < cores * SPREAD_BYTES else df
 
 
-def decode_attempts(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_attempts(
+    files: DataFrame, keep: list[str] | None = None, decode: Callable[[bytes], np.ndarray] = imaging.decode_image
+) -> DataFrame:
     """Every image-named file with ``height, width, data`` or the ``reason`` it did not decode.
 
     ``keep`` names extra columns carried through unchanged (for example the
-    manifest key of joined rows).
+    manifest key of joined rows).  ``decode`` turns file bytes into RGB bytes of
+    shape (height, width, 3) and raises a ValueError or OSError where it cannot;
+    give one of an imaging library for formats other than PNG and BMP.
     """
     keep = [c for c in (keep or []) if c != "path"]
     cands = spread_for_pixels(files.where(is_image_path("path")).select("path", "content", *keep))
@@ -91,9 +96,9 @@ def decode_attempts(files: DataFrame, keep: list[str] | None = None) -> DataFram
                 for r in rows:
                     row = {"path": r["path"], **{c: r[c] for c in keep}}
                     try:
-                        img = imaging.decode_image(r["content"])
+                        img = decode(r["content"])
                         row.update(height=img.shape[0], width=img.shape[1], data=img.tobytes(), reason=None)
-                    except imaging.DecodeError as exc:
+                    except (ValueError, OSError) as exc:
                         row.update(height=None, width=None, data=None, reason=str(exc))
                     out.append(row)
                 yield _batch(schema, out)
@@ -294,35 +299,41 @@ def random_resized_crop(images: DataFrame, size: int = 224, seed: int = 42, epoc
     )
 
 
-def _tensor_batches(kernel, schema: pa.Schema, keep: list[str]):
+def _stored_pixels(r: dict) -> np.ndarray:
+    return np.frombuffer(r["data"], dtype=np.uint8).reshape(r["height"], r["width"], 3)
+
+
+def _map_tensors(rows: DataFrame, pixels, kernel, keep: list[str]) -> DataFrame:
+    """``path``, ``keep``, ``reason``, ``shape`` and ``tensor`` of ``kernel(pixels(row), row)``.
+
+    Where ``pixels`` fails, ``reason`` says why and the tensor is null.
+    """
+    ship_package(rows.sparkSession)
+    ddl = ", ".join(x for x in ("path string", _ddl(rows, keep), "reason string, shape array<int>, tensor array<float>") if x)
+    schema = _arrow_schema(rows, ddl)
+
     def run(batches):
         for batch in batches:
-            for rows in _chunks(batch):
-                cols = {c: [] for c in ["path", *keep, "shape"]}
+            for chunk in _chunks(batch):
+                cols = {c: [r[c] for r in chunk] for c in ["path", *keep]} | {"reason": [], "shape": []}
                 tensors = []
-                for r in rows:
-                    img = np.frombuffer(r["data"], dtype=np.uint8).reshape(r["height"], r["width"], 3)
-                    t, shape = kernel(img, r)
-                    for c in ["path", *keep]:
-                        cols[c].append(r[c])
+                for r in chunk:
+                    try:
+                        img, reason = pixels(r), None
+                    except (ValueError, OSError) as exc:
+                        img, reason = None, str(exc)
+                    tensor, shape = (np.empty(0, np.float32), None) if img is None else kernel(img, r)
+                    cols["reason"].append(reason)
                     cols["shape"].append(shape)
-                    tensors.append(t)
-                offsets = np.zeros(len(tensors) + 1, dtype=np.int32)
-                np.cumsum([len(t) for t in tensors], out=offsets[1:])
-                values = np.concatenate(tensors) if tensors else np.zeros(0, dtype=np.float32)
+                    tensors.append(tensor)
+                offsets = np.cumsum([0, *[len(t) for t in tensors]], dtype=np.int32)
+                absent = pa.array([s is None for s in cols["shape"]])
                 arrays = [pa.array(cols[f.name], f.type) for f in list(schema)[:-1]]
-                arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.float32())))
+                values = pa.array(np.concatenate(tensors), pa.float32())
+                arrays.append(pa.ListArray.from_arrays(pa.array(offsets), values, mask=absent))
                 yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
-    return run
-
-
-def _map_tensors(images: DataFrame, kernel, keep: list[str]) -> DataFrame:
-    ship_package(images.sparkSession)
-    keep = [c for c in keep if c != "path"]
-    src = images.select("path", *keep, "height", "width", "data")
-    ddl = ", ".join(x for x in ("path string", _ddl(src, keep), "shape array<int>, tensor array<float>") if x)
-    return src.mapInArrow(_tensor_batches(kernel, _arrow_schema(src, ddl), keep), ddl)
+    return rows.mapInArrow(run, ddl)
 
 
 def to_tensor(images: DataFrame) -> DataFrame:
@@ -331,7 +342,8 @@ def to_tensor(images: DataFrame) -> DataFrame:
     def kernel(img, _r):
         return imaging.to_tensor(img), [3, img.shape[0], img.shape[1]]
 
-    return _map_tensors(images, kernel, [])
+    found = _map_tensors(images.select("path", "height", "width", "data"), _stored_pixels, kernel, [])
+    return found.drop("reason")
 
 
 def normalize_channels(tensors: DataFrame) -> DataFrame:
@@ -347,32 +359,66 @@ def normalize_channels(tensors: DataFrame) -> DataFrame:
     return tensors.select("path", "shape", F.transform("tensor", standardise).alias("tensor"))
 
 
-def preprocess_eval(images: DataFrame, size: int = 224, extra_cols: list[str] | None = None) -> DataFrame:
-    """Evaluation preset fused in one pass: resize, scale to [0, 1], normalise per channel."""
-    extra_cols = extra_cols or []
-
-    def kernel(img, _r):
-        resized = imaging.resize(img, size, size)
-        return imaging.normalize(imaging.to_tensor(resized), size, size), [3, size, size]
+def _with_draws(rows: DataFrame, preset: str, size: int, seed: int, epoch: int) -> DataFrame:
+    """Add ``draws``: the random choices of a preset for each path.
 
-    return _map_tensors(images, kernel, extra_cols)
+    Every preset resizes first, so no choice depends on the size of the file's own image.
+    """
+    names = {
+        "eval": [],
+        "light": ["flipped", "angle"],
+        "strong": ["top", "left", "box_h", "box_w", "flipped", "angle", *JITTER_ORDER, "order"],
+    }
+    if preset not in names:
+        raise ValueError(f"unknown preset {preset!r}")
+    drawn = rows.select("path", F.struct("*").alias("row"), F.lit(size).alias("height"), F.lit(size).alias("width"))
+    if preset == "strong":
+        drawn = jitter_factors(crop_boxes(drawn, seed, epoch), seed, epoch)
+    if preset != "eval":
+        drawn = rotation_angles(flip_flags(drawn, seed, epoch), 15.0 if preset == "light" else 10.0, seed, epoch)
+    return drawn.select("row.*", F.struct(F.lit(size).alias("size"), *names[preset]).alias("draws"))
+
+
+def _render(img: np.ndarray, r: dict) -> tuple[np.ndarray, list[int]]:
+    """One image through its preset: resize, then crop, flip, rotate and jitter as drawn, then normalise."""
+    draws = r["draws"]
+    size = draws["size"]
+    img = imaging.resize(img, size, size)
+    if "box_h" in draws:
+        top, left = draws["top"], draws["left"]
+        img = imaging.resize(img[top : top + draws["box_h"], left : left + draws["box_w"]], size, size)
+    if draws.get("flipped"):
+        img = imaging.hflip(img)
+    if "angle" in draws:
+        img = imaging.rotate(img, draws["angle"])
+    if "order" in draws:
+        img = _jitter_kernel(img, draws)
+    return imaging.normalize(imaging.to_tensor(img), size, size), [3, size, size]
 
 
-def preprocess_train(
-    images: DataFrame, preset: str, size: int = 224, seed: int = 42, epoch: int = 1
+def preprocess_eval(images: DataFrame, size: int = 224, extra_cols: list[str] | None = None) -> DataFrame:
+    """Evaluation preset of decoded images: resize, scale to [0, 1], normalise per channel."""
+    keep = [c for c in extra_cols or [] if c != "path"]
+    rows = _with_draws(images.select("path", *keep, "height", "width", "data"), "eval", size, 0, 0)
+    return _map_tensors(rows, _stored_pixels, _render, keep).drop("reason")
+
+
+def preprocess_files(
+    files: DataFrame,
+    preset: str = "eval",
+    size: int = 224,
+    seed: int = 42,
+    epoch: int = 1,
+    keep: list[str] | None = None,
+    decode: Callable[[bytes], np.ndarray] = imaging.decode_image,
 ) -> DataFrame:
-    """Training presets. ``light``: resize, flip, rotate 15 degrees. ``strong``: resize, crop, flip,
-    rotate 10 degrees, colour jitter.  Both end with tensor and normalisation."""
-    resized = resize_images(images, size)
-    if preset == "light":
-        steps = random_rotation(random_hflip(resized, seed, epoch).drop("flipped"), 15.0, seed, epoch).drop("angle")
-    elif preset == "strong":
-        cropped = random_resized_crop(resized, size, seed, epoch).drop("top", "left", "box_h", "box_w")
-        flipped = random_hflip(cropped, seed, epoch).drop("flipped")
-        rotated = random_rotation(flipped, 10.0, seed, epoch).drop("angle")
-        steps = color_jitter(rotated, seed, epoch).drop("brightness", "contrast", "saturation", "hue", "order")
-    elif preset == "eval":
-        return preprocess_eval(images, size)
-    else:
-        raise ValueError(f"unknown preset {preset!r}")
-    return normalize_channels(to_tensor(steps))
+    """Image files to normalised tensors in one pass: ``path``, ``keep``, ``reason``, ``shape``, ``tensor``.
+
+    Presets: ``eval`` resizes; ``light`` also flips and rotates up to 15 degrees;
+    ``strong`` also crops, flips, rotates up to 10 degrees and jitters colours.
+    A file that ``decode`` (see :func:`decode_attempts`) refuses has a ``reason`` and no tensor.
+    """
+    keep = [c for c in keep or [] if c != "path"]
+    spread = spread_for_pixels(files.where(is_image_path("path")).select("path", "content", *keep))
+    rows = _with_draws(spread, preset, size, seed, epoch)
+    return _map_tensors(rows, lambda r: decode(r["content"]), _render, keep)

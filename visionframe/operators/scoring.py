@@ -73,16 +73,13 @@ def attach_heads(rows: DataFrame, packed: DataFrame, salt_key: str = "sample_id"
 def prepare_samples(features: DataFrame, dim: int = 32) -> DataFrame:
     """Distinct samples with ``vector`` (pooled vector or token 0, as doubles) and ``valid``.
 
-    Rows sharing a ``sample_id`` are copies, so one is kept; the
-    de-duplication is a hash aggregation with map-side combining, so a
-    heavily repeated sample costs one row per task.
+    Rows sharing a ``sample_id`` are copies, so one is kept.  Rows are cut down
+    to that one vector first, so token matrices are never shuffled.
     """
-    distinct = features.dropDuplicates(["sample_id"])
-    vec = V.first_token_vector("features", "tokens")
-    return distinct.select(
-        *[c for c in SAMPLE_COLUMNS if c in distinct.columns],
-        V.to_double_array(vec).alias("vector"),
-    ).withColumn("valid", V.is_valid_vector("vector", dim))
+    vector = V.first_token_vector("features", "tokens").alias("vector")
+    rows = features.select(*[c for c in SAMPLE_COLUMNS if c in features.columns], vector)
+    samples = rows.dropDuplicates(["sample_id"]).withColumn("vector", V.to_double_array("vector"))
+    return samples.withColumn("valid", V.is_valid_vector("vector", dim))
 
 
 def rejection_reason(dim: int = 32):

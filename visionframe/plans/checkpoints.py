@@ -242,7 +242,7 @@ def run_save_load_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = fresh_work_dir(spark, "model_tables")
     save_model_tables(_heads(spark, data_dir), out)
-    return load_model_tables(spark, out)
+    return load_model_tables(spark, out).drop("normalised")
 
 
 SAVE_LOAD_MODEL_TABLES_SQL = """

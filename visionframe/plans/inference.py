@@ -5,47 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visionframe.functions.paths import class_folder, file_name, is_image_path, starts_with
+from visionframe.functions.paths import class_folder, file_name, starts_with
 from visionframe.operators import images as img_ops
 from visionframe.operators import scoring as score_ops
 from visionframe.operators.inference import apply_model, pooled_statistics_backbone
+from visionframe.operators.manifest import class_folder_images
 from visionframe.operators.near_duplicates import hash_images, near_duplicate_report
+from visionframe.operators.training import TrainConfig
+from visionframe.plans.training import TrainingData, fit_and_test
+from visionframe.session import fresh_work_dir
+from visionframe.sources.model_tables import load_model_tables
 from visionframe.sources.tables import IMAGE_ROOT, read_table
 
 TREE = IMAGE_ROOT + "set_a/"
 VAL_FOLDER = TREE + "val/"
+BACKBONE = "pooled_statistics"
+HEAD_TRAINING = TrainConfig(epochs=12, lr=0.01, patience=0)
 
 
-def _features_from_files(files: DataFrame, make_predict_fn=pooled_statistics_backbone) -> DataFrame:
-    images, _bad = img_ops.decode_images(files)
-    tensors = img_ops.preprocess_eval(images, 224)
-    return apply_model(tensors, make_predict_fn).select("path", "features")
+class HeadError(ValueError):
+    """A stored head was fitted on the features of another backbone."""
+
+
+def image_features(files: DataFrame, make_predict_fn=pooled_statistics_backbone, keep: list[str] | None = None) -> DataFrame:
+    """``path``, ``keep`` and the backbone's ``features`` of every decodable image file."""
+    tensors = img_ops.preprocess_files(files, "eval", 224, keep=keep).where("reason IS NULL")
+    return apply_model(tensors, make_predict_fn).select("path", *(keep or []), "features")
 
 
 def run_apply_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backbone features (32 values) for every decodable image file, after the evaluation preset."""
-    return _features_from_files(read_table(spark, data_dir, "image_files"))
+    return image_features(read_table(spark, data_dir, "image_files"))
 
 
-def run_predict_images(
-    spark: SparkSession, data_dir: str, folder: str = VAL_FOLDER, model: str = "cnn_small", k: int = 3
-) -> DataFrame:
-    """Top-k labels for every image file under a folder: decode, preprocess, backbone, stored head.
+def fit_image_head(spark: SparkSession, files: DataFrame, out_dir: str) -> str:
+    """Fit a head on the backbone's features of the labelled image tree; returns the folder it is stored in.
 
-    Returns ``image, file_name, top_label, top_prob, preds``; an empty
-    folder gives no rows.
+    A tenth of the train folder chooses the best epoch, and the val folder tests
+    it; history and test reports are written beside the head.
     """
-    files = read_table(spark, data_dir, "image_files")
-    under = files.where(starts_with("path", folder) & is_image_path("path"))
-    feats = _features_from_files(under)
-    samples = feats.select(
-        F.xxhash64("path").alias("sample_id"), "path", F.lit(model).alias("model"), F.lit(None).cast("string").alias("label"),
-        F.col("features").cast("array<double>").alias("vector"),
-    ).withColumn("valid", F.lit(True))
-    heads = read_table(spark, data_dir, "model_heads").where(F.col("model") == model)
-    scored = score_ops.with_outcomes(score_ops.linear_head_scores(samples, score_ops.pack_heads(heads)))
-    records = score_ops.top_k_records(scored, k)
-    return records.select(
+    labelled = class_folder_images(files, TREE, ["train", "val"])
+    held_out = F.pmod(F.xxhash64("path"), F.lit(10)) == 0
+    split = F.when(F.col("folder") == "val", "test").when(held_out, "val").otherwise("train")
+    features = image_features(labelled, keep=["folder", "label"]).select(
+        F.xxhash64("path").alias("sample_id"), "path", F.lit(BACKBONE).alias("model"), split.alias("split"), "label",
+        "features", F.lit(None).cast("array<array<float>>").alias("tokens"),
+    )
+    fit_and_test(spark, TrainingData(features, BACKBONE), BACKBONE, HEAD_TRAINING, out_dir, f"head-{BACKBONE}")
+    return f"{out_dir}/head"
+
+
+def predict_files(spark: SparkSession, files: DataFrame, head_dir: str, backbone: str = BACKBONE, k: int = 3) -> DataFrame:
+    """Top-``k`` labels of image files by a stored head, which must belong to ``backbone``."""
+    heads = load_model_tables(spark, head_dir, backbone)
+    about = heads.select("model", "normalised").first()
+    if about is None or about["model"] != backbone:
+        raise HeadError(f"no head for features of {backbone!r} in {head_dir}: found {about and about['model']!r}")
+    samples = image_features(files).select(
+        F.xxhash64("path").alias("sample_id"), "path", F.lit(backbone).alias("model"), F.lit(None).cast("string").alias("label"),
+        F.col("features").cast("array<double>").alias("vector"), F.lit(True).alias("valid"),
+    )
+    scored = score_ops.linear_head_scores(samples, score_ops.pack_heads(heads), normalize=about["normalised"])
+    return score_ops.top_k_records(score_ops.with_outcomes(scored), k).select(
         F.col("path").alias("image"),
         file_name("path").alias("file_name"),
         F.col("preds")[0]["label"].alias("top_label"),
@@ -54,6 +75,17 @@ def run_predict_images(
     )
 
 
+def run_predict_images(spark: SparkSession, data_dir: str, folder: str = VAL_FOLDER, k: int = 3) -> DataFrame:
+    """Top-k labels for every image file under a folder, by a head fitted on the train folder.
+
+    Returns ``image, file_name, top_label, top_prob, preds``; an empty
+    folder gives no rows.
+    """
+    files = read_table(spark, data_dir, "image_files")
+    head = fit_image_head(spark, files, fresh_work_dir(spark, "predict_images"))
+    return predict_files(spark, files.where(starts_with("path", folder)), head, k=k)
+
+
 def run_near_duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of identical-looking images and pairs of near-identical ones, across classes and splits."""
     files = read_table(spark, data_dir, "image_files")

@@ -63,8 +63,8 @@ scored AS (SELECT * FROM sc WHERE label_idx IS NOT NULL)
 
 def run_pool_first_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per distinct sample: the pooled vector, else token 0."""
-    features = read_table(spark, data_dir, "image_features").dropDuplicates(["sample_id"])
-    return features.select("sample_id", "model", V.first_token_vector("features", "tokens").alias("vector"))
+    vector = V.first_token_vector("features", "tokens").alias("vector")
+    return read_table(spark, data_dir, "image_features").select("sample_id", "model", vector).dropDuplicates(["sample_id"])
 
 
 POOL_FIRST_TOKEN_SQL = f"""

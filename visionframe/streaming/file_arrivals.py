@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.operators.manifest import class_folder_images
-from visionframe.sources.keyed_store import merge_into, read_current
+from visionframe.sources.keyed_store import compact, merge_into, read_current
 from visionframe.streaming.sources import run_until_caught_up
 
 KEYS = ["day", "folder", "label"]
@@ -42,6 +42,7 @@ def count_arrivals(spark: SparkSession, stream: DataFrame, tree: str, folders: l
         merge_into(spark, store, batch.withColumn("_batch", F.lit(batch_id)), KEYS, order_col="_batch")
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    compact(spark, store)
     return current_counts(spark, store)
 
 
