@@ -10,10 +10,12 @@ corpus: without other occurrences the score backs off to the single word.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,38 +24,79 @@ from visionframe.session import ship_package
 
 ID_BITS = 24
 BACKOFF = 0.4
+HELD_WORDS = 500_000  # different words that a task counts before it hands them on
+HELD_BIGRAMS = 4_000_000
+COUNTED = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 
 
 def common_words(docs: DataFrame, text_col: str, min_share: float) -> tuple[dict[bytes, int], int]:
     """Counts of the words that reach ``min_share``, at most 1 / min_share of them, and of all running words."""
-    words = docs.select(F.explode(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return {r["word"].encode(): r["n"] for r in counts.where(F.col("n") >= min_share * total).toLocalIterator()}, total
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update((text.as_py() or b"").split())
+                if len(found) > HELD_WORDS:
+                    yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())}, COUNTED)
+                    found = Counter()
+        yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())}, COUNTED)
+
+    texts = docs.select(F.lower(text_col).cast("binary").alias("text"))
+    counts = texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    total = counts.agg(F.sum("n").alias("total")).scalar()
+    common = counts.withColumn("total", total).where(F.col("n") >= min_share * F.col("total")).toArrow()
+    if common.num_rows:
+        return dict(zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True)), common["total"][0].as_py()
+    return {}, counts.agg(F.sum("n")).first()[0] or 0
 
 
-def document_bigrams(docs: DataFrame, text_col: str, id_col: str, words: dict[bytes, int]) -> DataFrame:
-    """``key`` of the row, ``bigram`` (two word numbers in one long) and its count ``n`` in the document.
+def _bigrams(text: bytes | None, known: dict[bytes, int]) -> np.ndarray:
+    """Both word numbers of each bigram in one long.
 
     Word 0 is unknown; the first word follows the number after the last word's.
     """
-    numbers = docs.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(sorted(words), 1)})
+    ids = np.array([len(known) + 1, *[known.get(w, 0) for w in (text or b"").split()]], np.int64)
+    return ids[:-1] << ID_BITS | ids[1:]
+
+
+def document_bigrams(texts: DataFrame, numbers: Broadcast) -> DataFrame:
+    """``key`` of the row, ``bigram`` and its count ``n`` in the document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = numbers.value
         for batch in batches:
             keys, bigrams, counts = [], [], []
             for key, text in zip(batch["key"].to_numpy(), batch["text"], strict=True):
-                ids = np.array([len(known) + 1, *[known.get(w, 0) for w in (text.as_py() or b"").split()]], np.int64)
-                found, n = np.unique(ids[:-1] << ID_BITS | ids[1:], return_counts=True)
+                found, n = np.unique(_bigrams(text.as_py(), numbers.value), return_counts=True)
                 keys.append(np.full(len(found), key))
                 bigrams.append(found)
                 counts.append(n)
             arrays = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (keys, bigrams, counts)]
             yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int64)) for a in arrays], ["key", "bigram", "n"])
 
-    source = docs.select(row_key(id_col, text_col).alias("key"), F.lower(text_col).cast("binary").alias("text")).distinct()
-    return source.mapInArrow(run, "key long, bigram long, n long")
+    return texts.mapInArrow(run, "key long, bigram long, n long")
+
+
+def corpus_bigrams(texts: DataFrame, numbers: Broadcast) -> DataFrame:
+    """Every ``bigram`` with its count ``all_n`` over all documents; tasks add up some million before the shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["bigram", "n"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                held.append(_bigrams(text.as_py(), numbers.value))
+                size += len(held[-1])
+                if size > HELD_BIGRAMS:
+                    yield counted()
+                    held, size = [], 0
+        yield counted()
+
+    return texts.select("text").mapInArrow(run, "bigram long, n long").groupBy("bigram").agg(F.sum("n").alias("all_n"))
 
 
 def score_documents(
@@ -71,8 +114,9 @@ def score_documents(
     words, total = common_words(docs, text_col, min_share)
     sizes = [max(1, total - sum(words.values())), *[words[w] for w in sorted(words)], max(1, total)]
     logs = spark.createDataFrame(list(enumerate(np.log(sizes).tolist())), "id long, log_n double")
-    bigrams = document_bigrams(docs, text_col, id_col, words)
-    counts = bigrams.groupBy("bigram").agg(F.sum("n").alias("all_n"))
+    numbers = spark.sparkContext.broadcast({word: i for i, word in enumerate(sorted(words), 1)})
+    texts = docs.select(row_key(id_col, text_col).alias("key"), F.lower(text_col).cast("binary").alias("text")).distinct()
+    bigrams, counts = document_bigrams(texts, numbers), corpus_bigrams(texts, numbers)
     previous = logs.select(F.col("id").alias("previous"), F.col("log_n").alias("log_previous"))
     others = F.col("all_n") - F.col("n")
     scored = (
