@@ -3,34 +3,30 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 from visionframe.llm.ngram_scores import run_document_scores, score_documents
 
 
-def expected(rows, min_share):
-    running = Counter(w for _, t in rows for w in (t or "").lower().split())
-    total = sum(running.values())
-    known = {w for w, n in running.items() if n >= min_share * total}
-    unknown = total - sum(running[w] for w in known)
+def expected(rows):
+    texts = [(t or "").lower().split() for _, t in set(rows)]
+    running = Counter(w for t in texts for w in t)
+    total = running["<s>"] = sum(running.values())
 
-    def size(w):
-        return total if w == "<s>" else running[w] if w else unknown
-
-    def bigrams(text):
-        words = ["<s>", *[w if w in known else "" for w in (text or "").lower().split()]]
-        return Counter(zip(words, words[1:], strict=False))
+    def bigrams(words):
+        return Counter(zip(["<s>", *words], words, strict=False))
 
     corpus = Counter()
-    for row in set(rows):
-        corpus += bigrams(row[1])
+    for words in texts:
+        corpus.update(bigrams(words))
     out = []
     for doc, text in rows:
-        score = 0.0
-        for (a, b), n in bigrams(text).items():
+        score, found = 0.0, bigrams((text or "").lower().split())
+        for (a, b), n in found.items():
             others = corpus[a, b] - n
-            score += n * (math.log(others / size(a)) if others else math.log(0.4 * size(b) / total))
-        out.append((doc, sum(bigrams(text).values()), round(score, 6)))
+            score += n * (math.log(others / running[a]) if others else math.log(0.4 * running[b] / total))
+        out.append((doc, sum(found.values()), round(score, 6)))
     return Counter(out)
 
 
@@ -39,14 +35,23 @@ def told(found):
 
 
 def test_odd_documents(spark):
-    texts = [None, "", "The cat sat", "the cat ran far", "a the  cat\nsat", "zebra", "the " * 3000, "the cat sat"]
-    rows = [*enumerate(texts), (2, "The cat sat"), (None, "the cat")]
+    texts = [None, "", " ", "The cat sat", "the cat ran far", "a the  cat\nsat", "zebra", "the " * 3000, "the cat sat"]
+    rows = [*enumerate(texts), (3, "The cat sat"), (None, "the cat")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n int")
-    assert told(score_documents(docs, min_share=1e-3)) == expected(rows, 1e-3)
+    assert told(score_documents(docs)) == expected(rows)
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_random_letters_are_the_least_usual_text(spark):
+    draw = random.Random(5)
+    usual = [" ".join(draw.choices(["the", "cat", "sat", "on", "a", "mat"], k=400)) for _ in range(600)]
+    letters = [" ".join("".join(draw.choices("bcdfgklmprtz", k=9)) for _ in range(20)) for _ in range(30)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(usual + letters)), "doc_id long, text string")
+    means = {r["doc_id"]: r["mean_log_score"] for r in score_documents(docs).collect()}
+    assert max(means[i] for i in range(600, 630)) < min(means[i] for i in range(600))
+
+
 def test_whole_table(spark, small_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()]
-    got, want = told(run_document_scores(spark, small_dir)), expected(rows, 1e-5)
+    got, want = told(run_document_scores(spark, small_dir)), expected(rows)
     assert sum((got - want).values()) <= 1  # one score may round the other way

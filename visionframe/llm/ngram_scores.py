@@ -1,107 +1,135 @@
 """Stupid-backoff language-model scores of documents, from the corpus's own n-gram counts.
 
-The vocabulary is every word that makes up at least ``min_share`` of all
-running words, which bounds its size whatever the corpus; other words count as
-one unknown word.  Bigrams of each document are exploded and joined to the
-bigram count table, both dealt out by the bigram's hash.  A document's own
-occurrences are taken off the count, so that it is scored by the rest of the
-corpus: without other occurrences the score backs off to the single word.
+Every word counts, however rare, and n-grams are known by 64-bit hashes.
+Documents are dealt into groups.  Each group adds up its own n-grams and sends
+them in blocks to the parts of the count table, which is dealt out by hash;
+each part adds up the blocks and answers every group with the corpus's counts.
+So a common n-gram is one entry per group, and no list of words is held in one
+place.  A document's own occurrences are taken off an n-gram's count, so that it
+is scored by the rest of the corpus: without other occurrences the score backs
+off to the n-gram that is one word shorter.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.llm.rows import row_key, table
 from visionframe.session import ship_package
 
-ID_BITS = 24
+ORDER = 2  # words of the longest n-grams
 BACKOFF = 0.4
-HELD_WORDS = 500_000  # different words that a task counts before it hands them on
-HELD_BIGRAMS = 4_000_000
-COUNTED = pa.schema([("word", pa.binary()), ("n", pa.int64())])
+GROUP_BYTES = 8_000_000  # text in a group of documents
+NO_WORD = np.uint64(0x9E3779B97F4A7C15)  # stands before a text's first word; every running word counts it once
 
 
-def common_words(docs: DataFrame, text_col: str, min_share: float) -> tuple[dict[bytes, int], int]:
-    """Counts of the words that reach ``min_share``, at most 1 / min_share of them, and of all running words."""
+def _longer(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams, from those of their last word and of all words before it."""
+    mixed = (before ^ before >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + words
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> np.uint64(31)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update((text.as_py() or b"").split())
-                if len(found) > HELD_WORDS:
-                    yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())}, COUNTED)
-                    found = Counter()
-        yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())}, COUNTED)
 
-    texts = docs.select(F.lower(text_col).cast("binary").alias("text"))
-    counts = texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = counts.agg(F.sum("n").alias("total")).scalar()
-    common = counts.withColumn("total", total).where(F.col("n") >= min_share * F.col("total")).toArrow()
-    if common.num_rows:
-        return dict(zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True)), common["total"][0].as_py()
-    return {}, counts.agg(F.sum("n")).first()[0] or 0
+def _ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the different rows, their numbers of words, and the n-grams that end at each word, a line per length.
 
-
-def _bigrams(text: bytes | None, known: dict[bytes, int]) -> np.ndarray:
-    """Both word numbers of each bigram in one long.
-
-    Word 0 is unknown; the first word follows the number after the last word's.
+    Where a text has too few words before, the n-gram is ``NO_WORD``.
     """
-    ids = np.array([len(known) + 1, *[known.get(w, 0) for w in (text or b"").split()]], np.int64)
-    return ids[:-1] << ID_BITS | ids[1:]
-
-
-def document_bigrams(texts: DataFrame, numbers: Broadcast) -> DataFrame:
-    """``key`` of the row, ``bigram`` and its count ``n`` in the document."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, bigrams, counts = [], [], []
-            for key, text in zip(batch["key"].to_numpy(), batch["text"], strict=True):
-                found, n = np.unique(_bigrams(text.as_py(), numbers.value), return_counts=True)
-                keys.append(np.full(len(found), key))
-                bigrams.append(found)
-                counts.append(n)
-            arrays = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (keys, bigrams, counts)]
-            yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int64)) for a in arrays], ["key", "bigram", "n"])
-
-    return texts.mapInArrow(run, "key long, bigram long, n long")
-
-
-def corpus_bigrams(texts: DataFrame, numbers: Broadcast) -> DataFrame:
-    """Every ``bigram`` with its count ``all_n`` over all documents; tasks add up some million before the shuffle."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def counted() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["bigram", "n"])
-
-        for batch in batches:
-            for text in batch["text"]:
-                held.append(_bigrams(text.as_py(), numbers.value))
-                size += len(held[-1])
-                if size > HELD_BIGRAMS:
-                    yield counted()
-                    held, size = [], 0
-        yield counted()
-
-    return texts.select("text").mapInArrow(run, "bigram long, n long").groupBy("bigram").agg(F.sum("n").alias("all_n"))
-
+    from xxhash import xxh64_intdigest
+
+    keys, first = np.unique(texts["key"].to_numpy(), return_index=True)
+    split = [text.split() for text in texts["text"].take(pa.array(first)).to_pylist()]
+    sizes = np.array([len(words) for words in split], np.int64)
+    words = np.fromiter((xxh64_intdigest(word) for text in split for word in text), np.uint64, sizes.sum())
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    lines = [words]
+    for n in range(1, ORDER):
+        before = np.where(place == 0, NO_WORD, np.roll(lines[-1], 1))
+        lines.append(np.where(place < n - 1, NO_WORD, _longer(before, words)))
+    return keys, sizes, np.stack(lines)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: those of sorted or small numbers hardly differ and compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def group_counts(texts: DataFrame, parts: int) -> DataFrame:
+    """Per ``group`` and ``part`` of the count table, the group's different n-grams in order of their hash, and their counts."""
+
+    def run(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+        _, sizes, lines = _ngrams(texts)
+        found, n = np.unique(np.append(lines, NO_WORD), return_counts=True)
+        n[found == NO_WORD] = sizes.sum()
+        ends = np.searchsorted((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+        filled = np.flatnonzero(np.diff(ends))
+        blocks = [slice(ends[p], ends[p + 1]) for p in filled]
+        return pa.table(
+            {
+                "group": pa.array(np.full(len(filled), key[0].as_py())),
+                "part": pa.array(filled),
+                "ngrams": pa.array([_packed(found[b]) for b in blocks], pa.binary()),
+                "n": pa.array([_packed(n[b].astype(np.uint32)) for b in blocks], pa.binary()),
+            }
+        )
 
-def score_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_share: float = 1e-5
-) -> DataFrame:
+    return texts.groupBy("group").applyInArrow(run, "group long, part long, ngrams binary, n binary")
+
+
+def corpus_counts(counts: DataFrame) -> DataFrame:
+    """The blocks of ``group_counts`` with the counts ``all_n`` of the whole corpus in place of the group's."""
+
+    def run(blocks: pa.Table) -> pa.Table:
+        ngrams = [_unpacked(b, np.uint64) for b in blocks["ngrams"].to_pylist()]
+        n = np.concatenate([_unpacked(b, np.uint32) for b in blocks["n"].to_pylist()])
+        _, at = np.unique(np.concatenate(ngrams), return_inverse=True)
+        all_n = np.bincount(at, n).astype(np.int64)[at]
+        ends = np.cumsum([len(b) for b in ngrams])[:-1]
+        packed = pa.array([_packed(b) for b in np.split(all_n, ends)], pa.binary())
+        return pa.table({"group": blocks["group"], "part": blocks["part"], "all_n": packed})
+
+    return counts.groupBy("part").applyInArrow(run, "group long, part long, all_n binary")
+
+
+def _scores(texts: pa.Table, counts: pa.Table) -> pa.Table:
+    """``key``, ``n_tokens`` and ``log_score`` of a group's rows that have words."""
+    keys, sizes, lines = _ngrams(texts)
+    found, at = np.unique(np.append(lines, NO_WORD), return_inverse=True)
+    none, at = at[-1], at[:-1].reshape(lines.shape)
+    all_n = np.concatenate([_unpacked(b, np.int64) for b in counts.sort_by("part")["all_n"].to_pylist()])
+    logs = np.log(np.maximum(all_n, 1))
+    row = np.repeat(np.arange(len(keys)), sizes)
+    starts = np.append(True, row[1:] != row[:-1])[: len(row)]
+    scores = logs[at[0]] - logs[none]
+    for shorter, ngram in zip(at, at[1:], strict=False):
+        _, same, own = np.unique(row * len(found) + ngram, return_inverse=True, return_counts=True)
+        others = all_n[ngram] - own[same]
+        before = np.where(starts, none, np.roll(shorter, 1))
+        longer = np.where(others > 0, np.log(np.maximum(others, 1)) - logs[before], scores + np.log(BACKOFF))
+        scores = np.where(ngram == none, scores, longer)
+    sums = np.bincount(row, scores, len(keys)).astype(float)
+    filled = sizes > 0
+    return pa.table({"key": keys[filled], "n_tokens": sizes[filled], "log_score": sums[filled]})
+
+
+def _unrepeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows without those that the task has had before, so that many copies of a row do not fill one group."""
+    had = set()
+    for batch in batches:
+        new = [key not in had and not had.add(key) for key in batch["key"].to_pylist()]
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document row: its id, ``n_tokens``, ``log_score`` (summed) and ``mean_log_score``.
 
     A word scores count(previous, word) / count(previous), with counts of
@@ -111,30 +139,23 @@ def score_documents(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    words, total = common_words(docs, text_col, min_share)
-    sizes = [max(1, total - sum(words.values())), *[words[w] for w in sorted(words)], max(1, total)]
-    logs = spark.createDataFrame(list(enumerate(np.log(sizes).tolist())), "id long, log_n double")
-    numbers = spark.sparkContext.broadcast({word: i for i, word in enumerate(sorted(words), 1)})
-    texts = docs.select(row_key(id_col, text_col).alias("key"), F.lower(text_col).cast("binary").alias("text")).distinct()
-    bigrams, counts = document_bigrams(texts, numbers), corpus_bigrams(texts, numbers)
-    previous = logs.select(F.col("id").alias("previous"), F.col("log_n").alias("log_previous"))
-    others = F.col("all_n") - F.col("n")
-    scored = (
-        bigrams.join(counts, "bigram")
-        .withColumn("previous", F.shiftright("bigram", ID_BITS))
-        .withColumn("id", F.col("bigram").bitwiseAND(F.lit((1 << ID_BITS) - 1)))
-        .join(F.broadcast(logs), "id")
-        .join(F.broadcast(previous), "previous")
-        .select(
-            "key",
-            "n",
-            F.when(others > 0, F.log(others.cast("double")) - F.col("log_previous"))
-            .otherwise(F.col("log_n") - float(np.log(max(1, total))) + float(np.log(BACKOFF)))
-            .alias("log_score"),
-        )
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    # Some groups for every task even out what tasks get; a large corpus has enough of them by size.
+    parts = max(min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1000), size // GROUP_BYTES)
+    key = row_key(id_col, text_col)
+    texts = (
+        docs.where(F.col(text_col).isNotNull())
+        .select(key.alias("key"), F.lower(text_col).cast("binary").alias("text"))
+        .mapInArrow(_unrepeated, "key long, text binary")
+        .withColumn("group", F.pmod("key", F.lit(parts)).cast("long"))
+    )
+    counts = corpus_counts(group_counts(texts, parts))
+    sums = (
+        texts.groupBy("group")
+        .cogroup(counts.groupBy("group"))
+        .applyInArrow(_scores, "key long, n_tokens long, log_score double")
     )
-    sums = scored.groupBy("key").agg(F.sum("n").alias("n_tokens"), F.sum(F.col("n") * F.col("log_score")).alias("log_score"))
-    ids = docs.select(F.col(id_col), row_key(id_col, text_col).alias("key"))
+    ids = docs.select(F.col(id_col), key.alias("key"))
     return ids.join(sums, "key", "left").select(
         id_col,
         F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
