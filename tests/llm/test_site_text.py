@@ -28,6 +28,23 @@ def test_article_without_what_is_beside_it(spark):
     assert extract_text(df.limit(0)).count() == 0
 
 
+def test_names_do_not_drop_the_article(spark):
+    story = "<h2>Tides</h2><p>The sea rose {0} times.</p><p>Then it fell again.</p>"
+    bodies = [
+        f"<article class='post category-social'>{story}</article><div class='related'>More</div>",
+        f"<div class='content with-sidebar'><article>{story}</article></div><div class='sidebar'>More</div>",
+        f"<div id='page' class='no-sidebar'>{story}<div class='share'>More</div></div>",
+    ]
+    pages = [(i, f"http://{i}.example/", body.format(i)) for i, body in enumerate(bodies)]
+    # On a host with many pages, what differs from page to page stays whatever its name.
+    varied = "<article><h1>Day {0}</h1><p class='social'>Met {0} friends.</p><p class='promo'>Buy now</p></article>"
+    pages += [(100 + i, f"http://many.example/{i}", varied.format(i)) for i in range(30)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["row"]["page_id"]: r["text"] for r in extract_text(df).collect()}
+    assert [got[i] for i in range(3)] == [f"Tides\nThe sea rose {i} times.\nThen it fell again." for i in range(3)]
+    assert got[107] == "Day 7\nMet 7 friends."
+
+
 def test_whole_table(spark, odd_dir):
     pages = {}
     for r in spark.read.parquet(f"{odd_dir}/pages.parquet").collect():

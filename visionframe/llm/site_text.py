@@ -3,14 +3,15 @@
 All pages of a host are merged into one style tree, whose nodes are the chains
 of tags and classes that lead to a text.  A node's importance is the entropy of
 its content over the host's pages: near 1 where every page says something else,
-near 0 where all say the same.  Nodes whose tag or class names a menu, footer,
-advert and the like have no importance to begin with.  Branches of low
-importance are left out of every page.
+near 0 where all say the same.  A class, id or role that names a menu, footer,
+advert and the like lowers a node's importance, unless the element holds the
+page's article.  Nodes of low importance are left out of every page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,7 +28,7 @@ from visionframe.session import ship_package
 ASIDE_TAGS = frozenset(
     "head script style noscript template nav aside footer form button select textarea iframe object svg canvas dialog menu".split()
 )
-#: Words in a class, id or role that name something beside the article.
+#: Words in a class, id or role that mostly name something beside the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertisements sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent notice gdpr popup modal overlay comment comments "
@@ -40,30 +41,32 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-SMALL_TABLE = 100_000  # hosts up to which their repeated nodes are broadcast
+NAMED = 0.25  # share of its importance that is left to a node with such a name
+SMALL_TABLE = 100_000  # hosts up to which their judged nodes are broadcast
 
 
 class PageText(HTMLParser):
-    """Blocks of a page outside menus, adverts and the like: (style path, text, inside an article)."""
+    """Blocks of a page outside menus, forms and the like: (style path, text, inside an article, elements around it named as asides)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, aside, article
-        self.blocks: list[tuple[str, str, bool]] = []
+        self.open: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []  # tag, path, aside, article, named
+        self.blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
+        self.n_named = 0
+        self.titled: set[int] = set()  # named elements with a main heading
         self.words: list[str] = []
-        self.at = ("", False, False)
+        self.at = ("", False, False, ())
         self.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html))  # a page may end inside a tag
         self.close()
         self._end_block()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.words).split())
-        path, aside, article = self.at
+        path, aside, article, named = self.at
         if text and not aside:
-            self.blocks.append((path, text, article))
+            self.blocks.append((path, text, article, named))
         self.words = []
-        _, path, aside, article = self.open[-1] if self.open else ("", "", False, False)
-        self.at = (path, aside, article)
+        self.at = self.open[-1][1:] if self.open else ("", False, False, ())
 
     def _close(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -83,20 +86,20 @@ class PageText(HTMLParser):
             self._close("p")
         told = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden")}
         names = " ".join(told.values()).lower()
-        _, path, aside, article = self.open[-1] if self.open else ("", "", False, False)
-        aside = (
-            aside
-            or tag in ASIDE_TAGS
-            or "hidden" in told
-            or (tag == "header" and not article)
-            or (tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", names)))
-            or not SITE_HEADER.isdisjoint(names.split())
-        )
+        path, aside, article, named = self.open[-1][1:] if self.open else ("", False, False, ())
+        aside = aside or tag in ASIDE_TAGS or "hidden" in told or (tag == "header" and not article)
+        if tag not in ("html", "body", "main", "article") and not (
+            ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", names)) and SITE_HEADER.isdisjoint(names.split())
+        ):
+            self.n_named += 1
+            named = (*named, self.n_named)
+        if tag == "h1" and not aside:
+            self.titled.update(named)
         article = article or tag in ("article", "main")
         if tag not in INLINE_TAGS:
             path = f"{path}/{tag}.{told.get('class', '')}"
-        self.open.append((tag, path, aside, article))
-        if tag not in INLINE_TAGS or aside != self.at[1]:
+        self.open.append((tag, path, aside, article, named))
+        if tag not in INLINE_TAGS or (aside, named) != self.at[1::2]:
             self._end_block()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,24 +109,38 @@ class PageText(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._close(tag)
-        aside = bool(self.open) and self.open[-1][2]
-        if tag not in INLINE_TAGS or aside != self.at[1]:
+        if tag not in INLINE_TAGS or (self.open[-1][2::2] if self.open else (False, ())) != self.at[1::2]:
             self._end_block()
 
     def handle_data(self, data: str) -> None:
         self.words.append(data)
 
 
-def article_blocks(html: str) -> list[tuple[str, str]]:
-    """(style path, text) of the page's article, or of the whole body where nothing is marked as one."""
-    blocks = PageText(html).blocks
-    marked = [b for b in blocks if b[2]]
-    return [(path, text) for path, text, _ in marked or blocks]
-
-
-def repeated_nodes(pages: DataFrame, min_pages: int, min_importance: float) -> DataFrame:
-    """Per ``host``, the hashes of style paths (``nodes``) whose content hardly differs between its pages.
+def article_blocks(html: str) -> list[tuple[str, str, bool]]:
+    """(style path, text, named as an aside) of the page's article, or of the whole body where nothing is marked as one.
 
+    Names do not count on elements that hold the article: those with the main
+    heading or, where all articles stand in named elements, with half of the text.
+    """
+    page = PageText(html)
+    holders = page.titled
+    if not any(article and holders.issuperset(named) for _, _, article, named in page.blocks):
+        sizes = Counter()
+        for _, text, _, named in page.blocks:
+            sizes.update(dict.fromkeys(named, len(text)))
+        half = sum(len(text) for _, text, _, _ in page.blocks) / 2
+        holders = holders | {element for element, size in sizes.items() if size >= half}
+    blocks = [(path, text, article, not holders.issuperset(named)) for path, text, article, named in page.blocks]
+    marked = any(article and not aside for _, _, article, aside in blocks)
+    return [(f"{path} aside" if aside else path, text, aside) for path, text, article, aside in blocks if article or not marked]
+
+
+def judged_nodes(pages: DataFrame, min_pages: int, min_importance: float) -> DataFrame:
+    """Per ``host``, the hashes of style paths (``nodes``) that its pages judge otherwise than their names do.
+
+    These are nodes without an aside's name whose content hardly differs
+    between the pages, and nodes with such a name whose content differs so much
+    that their lowered importance is still enough.
     Copies of a page count as one page, so a page that is repeated as a whole is no evidence.
     """
 
@@ -134,25 +151,26 @@ def repeated_nodes(pages: DataFrame, min_pages: int, min_importance: float) -> D
             rows = []
             for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
                 nodes: dict[str, xxhash.xxh64] = {}
-                for path, text in article_blocks(html.as_py() or ""):
-                    nodes.setdefault(path, xxhash.xxh64()).update(text)
-                told = [(xxhash.xxh64_intdigest(path) >> 1, content.intdigest() >> 1) for path, content in nodes.items()]
+                for path, text, aside in article_blocks(html.as_py() or ""):
+                    nodes.setdefault((path, aside), xxhash.xxh64()).update(text)
+                told = [(xxhash.xxh64_intdigest(path) >> 1, aside, content.intdigest() >> 1) for (path, aside), content in nodes.items()]
                 page = xxhash.xxh64_intdigest(repr(sorted(told))) >> 1
-                rows += [(host, path, content, page) for path, content in told]
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+                rows += [(host, *node, page) for node in told]
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            types = (pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "node", "content", "page"]
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "node", "aside", "content", "page"]
             )
 
-    nodes = pages.select("host", "html").mapInArrow(run, "host string, node long, content long, page long").distinct()
-    counts = nodes.groupBy("host", "node", "content").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    schema = "host string, node long, aside boolean, content long, page long"
+    nodes = pages.select("host", "html").mapInArrow(run, schema).distinct()
+    counts = nodes.groupBy("host", "node", "aside", "content").agg(F.count(F.lit(1)).cast("double").alias("n"))
     # With N pages and n_i of them alike: entropy = log N - sum(n_i log n_i) / N, as a share of log N.
-    merged = counts.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("alike"))
+    merged = counts.groupBy("host", "node", "aside").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("alike"))
     importance = 1 - F.col("alike") / F.col("pages") / F.log("pages")
     return (
         merged.where(F.col("pages") >= min_pages)
-        .where(importance < min_importance)
+        .where(F.when(F.col("aside"), importance * NAMED >= min_importance).otherwise(importance < min_importance))
         .groupBy("host")
         .agg(F.collect_list("node").alias("nodes"))
     )
@@ -165,14 +183,15 @@ def extract_text(
 
     Blocks are joined by line breaks, white space inside a block is one space,
     and character references are decoded.  A null or empty page has the text "".
-    Nodes are only left out for repetition where at least ``min_pages``
-    different pages of the host have them.  Pages without a host form one site.
+    Nodes are judged by their content where at least ``min_pages`` different
+    pages of the host have them, and by their names alone elsewhere.  Pages
+    without a host form one site.
     """
     ship_package(pages.sparkSession)
     told = boxed(pages, host=host_of(F.col(url_col)), html=F.col(html_col))
-    repeated = stored(repeated_nodes(told, min_pages, min_importance))
-    small = repeated.count() <= SMALL_TABLE
-    joined = told.join(F.broadcast(repeated) if small else repeated, "host", "left").select("row", "html", "nodes")
+    judged = stored(judged_nodes(told, min_pages, min_importance))
+    small = judged.count() <= SMALL_TABLE
+    joined = told.join(F.broadcast(judged) if small else judged, "host", "left").select("row", "html", "nodes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -180,12 +199,12 @@ def extract_text(
         for batch in batches:
             texts = []
             for html, nodes in zip(batch["html"], batch["nodes"], strict=True):
-                left_out = set(nodes.as_py() or ())
+                judged = set(nodes.as_py() or ())
                 texts.append(
                     "\n".join(
                         text
-                        for path, text in article_blocks(html.as_py() or "")
-                        if not left_out or xxhash.xxh64_intdigest(path) >> 1 not in left_out
+                        for path, text, aside in article_blocks(html.as_py() or "")
+                        if aside == (bool(judged) and xxhash.xxh64_intdigest(path) >> 1 in judged)
                     )
                 )
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
