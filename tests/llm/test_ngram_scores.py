@@ -10,23 +10,26 @@ from visionframe.llm.ngram_scores import run_document_scores, score_documents
 
 
 def expected(rows):
-    texts = [(t or "").lower().split() for _, t in set(rows)]
-    running = Counter(w for t in texts for w in t)
-    total = running["<s>"] = sum(running.values())
-
-    def bigrams(words):
-        return Counter(zip(["<s>", *words], words, strict=False))
+    def ngrams(text):
+        words = ["<s>", *(text or "").lower().split()]
+        return Counter(tuple(words[i - n : i]) for n in (1, 2, 3) for i in range(max(n, 2), len(words) + 1))
 
     corpus = Counter()
-    for words in texts:
-        corpus.update(bigrams(words))
+    for _, text in set(rows):
+        corpus.update(ngrams(text))
+    total = corpus["<s>",] = sum(n for ngram, n in corpus.items() if len(ngram) == 1)
+
+    def score(ngram, own):
+        if len(ngram) == 1:
+            return math.log(corpus[ngram] / total)
+        others = corpus[ngram] - own[ngram]
+        return math.log(others / corpus[ngram[:-1]]) if others else math.log(0.4) + score(ngram[1:], own)
+
     out = []
     for doc, text in rows:
-        score, found = 0.0, bigrams((text or "").lower().split())
-        for (a, b), n in found.items():
-            others = corpus[a, b] - n
-            score += n * (math.log(others / running[a]) if others else math.log(0.4 * running[b] / total))
-        out.append((doc, sum(found.values()), round(score, 6)))
+        words, own = ["<s>", *(text or "").lower().split()], ngrams(text)
+        scores = [score(tuple(words[max(0, i - 2) : i + 1]), own) for i in range(1, len(words))]
+        out.append((doc, len(scores), round(sum(scores), 6)))
     return Counter(out)
 
 
@@ -42,6 +45,14 @@ def test_odd_documents(spark):
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_two_previous_words_count(spark):
+    rows = [(0, "a b c"), (1, "a b c"), (2, "x b d"), (3, "x b d"), (4, "a b d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["log_score"] for r in score_documents(docs).collect()}
+    # "a" starts 2 of 15 words elsewhere, "b" follows it in 2 of 3 cases; "a b d" is new, "b d" stands in 2 of 5 cases.
+    assert math.isclose(scores[4], math.log(2 / 15) + math.log(2 / 3) + math.log(0.4 * 2 / 5))
+
+
 def test_random_letters_are_the_least_usual_text(spark):
     draw = random.Random(5)
     usual = [" ".join(draw.choices(["the", "cat", "sat", "on", "a", "mat"], k=400)) for _ in range(600)]

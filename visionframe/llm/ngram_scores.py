@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from visionframe.llm.rows import row_key, table
 from visionframe.session import ship_package
 
-ORDER = 2  # words of the longest n-grams
+ORDER = 3  # words of the longest n-grams
 BACKOFF = 0.4
 GROUP_BYTES = 8_000_000  # text in a group of documents
+RANDOM_BYTES = 5  # low bytes of the gaps between a group's sorted hashes, which do not compress
+ZSTD = pa.Codec("zstd", compression_level=6)
 NO_WORD = np.uint64(0x9E3779B97F4A7C15)  # stands before a text's first word; every running word counts it once
 
 
@@ -43,7 +45,7 @@ def _ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     from xxhash import xxh64_intdigest
 
     keys, first = np.unique(texts["key"].to_numpy(), return_index=True)
-    split = [text.split() for text in texts["text"].take(pa.array(first)).to_pylist()]
+    split = [_unpacked(text, np.uint8).tobytes().split() for text in texts["text"].take(pa.array(first)).to_pylist()]
     sizes = np.array([len(words) for words in split], np.int64)
     words = np.fromiter((xxh64_intdigest(word) for text in split for word in text), np.uint64, sizes.sum())
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -54,13 +56,17 @@ def _ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, sizes, np.stack(lines)
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: those of sorted or small numbers hardly differ and compress well."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+def _packed(numbers: np.ndarray, plain: int = 0) -> bytes:
+    """The amount of numbers, their lowest ``plain`` bytes as they are, and the others compressed, one place after the other."""
+    places = numbers.view(np.uint8).reshape(len(numbers), -1).T
+    return len(numbers).to_bytes(4, "little") + places[:plain].tobytes() + ZSTD.compress(places[plain:].tobytes(), asbytes=True)
 
 
-def _unpacked(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+def _unpacked(packed: bytes, kind: type, plain: int = 0) -> np.ndarray:
+    n, size = int.from_bytes(packed[:4], "little"), np.dtype(kind).itemsize
+    start = 4 + n * plain
+    places = packed[4:start] + ZSTD.decompress(packed[start:], n * (size - plain), asbytes=True)
+    return np.frombuffer(places, np.uint8).reshape(size, n).T.copy().view(kind).ravel()
 
 
 def group_counts(texts: DataFrame, parts: int) -> DataFrame:
@@ -77,7 +83,7 @@ def group_counts(texts: DataFrame, parts: int) -> DataFrame:
             {
                 "group": pa.array(np.full(len(filled), key[0].as_py())),
                 "part": pa.array(filled),
-                "ngrams": pa.array([_packed(found[b]) for b in blocks], pa.binary()),
+                "ngrams": pa.array([_packed(np.diff(found[b], prepend=np.uint64(0)), RANDOM_BYTES) for b in blocks], pa.binary()),
                 "n": pa.array([_packed(n[b].astype(np.uint32)) for b in blocks], pa.binary()),
             }
         )
@@ -89,7 +95,7 @@ def corpus_counts(counts: DataFrame) -> DataFrame:
     """The blocks of ``group_counts`` with the counts ``all_n`` of the whole corpus in place of the group's."""
 
     def run(blocks: pa.Table) -> pa.Table:
-        ngrams = [_unpacked(b, np.uint64) for b in blocks["ngrams"].to_pylist()]
+        ngrams = [np.cumsum(_unpacked(b, np.uint64, RANDOM_BYTES)) for b in blocks["ngrams"].to_pylist()]
         n = np.concatenate([_unpacked(b, np.uint32) for b in blocks["n"].to_pylist()])
         _, at = np.unique(np.concatenate(ngrams), return_inverse=True)
         all_n = np.bincount(at, n).astype(np.int64)[at]
@@ -111,8 +117,10 @@ def _scores(texts: pa.Table, counts: pa.Table) -> pa.Table:
     starts = np.append(True, row[1:] != row[:-1])[: len(row)]
     scores = logs[at[0]] - logs[none]
     for shorter, ngram in zip(at, at[1:], strict=False):
-        _, same, own = np.unique(row * len(found) + ngram, return_inverse=True, return_counts=True)
-        others = all_n[ngram] - own[same]
+        others = all_n[ngram] - 1
+        several = np.flatnonzero(others)
+        _, same, own = np.unique(row[several] * len(found) + ngram[several], return_inverse=True, return_counts=True)
+        others[several] -= own[same] - 1
         before = np.where(starts, none, np.roll(shorter, 1))
         longer = np.where(others > 0, np.log(np.maximum(others, 1)) - logs[before], scores + np.log(BACKOFF))
         scores = np.where(ngram == none, scores, longer)
@@ -122,18 +130,21 @@ def _scores(texts: pa.Table, counts: pa.Table) -> pa.Table:
 
 
 def _unrepeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows without those that the task has had before, so that many copies of a row do not fill one group."""
+    """Rows with packed texts, without those that the task has had before, so that many copies of a row do not fill one group."""
     had = set()
     for batch in batches:
         new = [key not in had and not had.add(key) for key in batch["key"].to_pylist()]
-        yield batch.filter(pa.array(new, pa.bool_()))
+        batch = batch.filter(pa.array(new, pa.bool_()))
+        texts = [_packed(np.frombuffer(text, np.uint8)) for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["key"], pa.array(texts, pa.binary())], ["key", "text"])
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document row: its id, ``n_tokens``, ``log_score`` (summed) and ``mean_log_score``.
 
-    A word scores count(previous, word) / count(previous), with counts of
-    other documents' bigrams, or else ``BACKOFF`` times its share of all words.
+    A word scores count(two previous, word) / count(two previous), with counts
+    of other documents' trigrams, or else ``BACKOFF`` times the same with one
+    previous word, or else ``BACKOFF`` squared times its share of all words.
     Null and empty texts have no tokens, score 0 and no mean.  Repeated rows
     count once and score alike.  An empty table gives no rows.
     """
@@ -144,7 +155,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = max(min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1000), size // GROUP_BYTES)
     key = row_key(id_col, text_col)
     texts = (
-        docs.where(F.col(text_col).isNotNull())
+        docs.where(F.col(text_col) != "")
         .select(key.alias("key"), F.lower(text_col).cast("binary").alias("text"))
         .mapInArrow(_unrepeated, "key long, text binary")
         .withColumn("group", F.pmod("key", F.lit(parts)).cast("long"))
