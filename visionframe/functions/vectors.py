@@ -42,6 +42,11 @@ def is_valid_vector(v, dim: int) -> Column:
     )
 
 
+def is_finite_vector(v, dim: int) -> Column:
+    """True when the vector has exactly ``dim`` values, all of them finite numbers."""
+    return is_valid_vector(v, dim) & ~F.exists(_c(v), lambda x: F.abs(x) == float("inf"))
+
+
 def linear_logits(weights, bias, v) -> Column:
     """``W v + b`` for a weight matrix given as an array of rows and a bias array."""
     return F.transform(_c(weights), lambda w, k: dot(w, v) + F.get(_c(bias), k))
