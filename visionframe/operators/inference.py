@@ -46,19 +46,17 @@ def pooled_statistics_backbone() -> Callable[[np.ndarray], np.ndarray]:
 
 
 def onnx_backbone(model_path: str, input_name: str | None = None) -> Callable[[], Callable]:
-    """A predict-function factory for an ONNX network, loaded once per worker with onnxruntime."""
+    """A predict-function factory for an ONNX network, loaded once per worker with onnxruntime.
+
+    The network may give a vector or a token matrix per image.
+    """
 
     def make():
         import onnxruntime as ort
 
         session = ort.InferenceSession(model_path)
         name = input_name or session.get_inputs()[0].name
-
-        def predict(batch: np.ndarray) -> np.ndarray:
-            out = session.run(None, {name: batch.astype(np.float32)})[0]
-            return out.reshape(len(batch), -1)
-
-        return predict
+        return lambda batch: session.run(None, {name: batch.astype(np.float32)})[0]
 
     return make
 
@@ -71,25 +69,40 @@ def apply_model(
     batch_size: int = 64,
     input_col: str = "tensor",
     output_col: str = "features",
+    tokens: bool = False,
 ) -> DataFrame:
-    """Add ``output_col`` (``array<float>``) by running the network over ``input_col`` tensors.
+    """Add ``output_col`` by running the network over ``input_col`` tensors.
 
-    Every row is returned, whatever the network's width.  With ``out_dim``, a
-    result of another width is an error.
+    It is an ``array<float>``, or with ``tokens`` an ``array<array<float>>`` with
+    the vectors of a token matrix.  Every row is returned, whatever the network's
+    width.  With ``out_dim``, vectors of another width are an error, as is a network
+    that gives matrices where ``tokens`` is not set, or the reverse.
     """
     from pyspark.ml.functions import predict_batch_udf
     from pyspark.sql.types import ArrayType, FloatType
 
     ship_package(tensors.sparkSession)
-    udf = predict_batch_udf(
-        make_predict_fn,
-        return_type=ArrayType(FloatType()),
-        batch_size=batch_size,
-        input_tensor_shapes=[list(shape)],
-    )
-    out = tensors.withColumn(output_col, udf(F.col(input_col)))
-    if out_dim is None:
-        return out
-    width = F.size(output_col)
-    told = F.concat(F.lit(f"expected {out_dim} features, the network gave "), width.cast("string"))
-    return out.withColumn(output_col, F.when(width != out_dim, F.raise_error(told)).otherwise(F.col(output_col)))
+
+    def make():
+        predict = make_predict_fn()
+
+        def flat(batch: np.ndarray) -> np.ndarray:
+            """Each result as one row of numbers, the width of its vectors first."""
+            out = np.asarray(predict(batch), dtype=np.float32)
+            if out.ndim != 2 + tokens:
+                raise ValueError(f"the network gave results of shape {out.shape[1:]}, which does not fit tokens={tokens}")
+            return np.column_stack([np.full(len(out), out.shape[-1], np.float32), out.reshape(len(out), -1)])
+
+        return flat
+
+    udf = predict_batch_udf(make, return_type=ArrayType(FloatType()), batch_size=batch_size, input_tensor_shapes=[list(shape)])
+    told = tensors.withColumn("_told", udf(F.col(input_col)))
+    width = F.get("_told", F.lit(0)).cast("int")
+    numbers = F.slice("_told", F.lit(2), F.size("_told") - 1)
+    if tokens:
+        starts = F.sequence(F.lit(0), F.size("_told") - 2, width)
+        numbers = F.transform(starts, lambda at: F.slice("_told", at + 2, width))
+    if out_dim is not None:
+        wrong = F.concat(F.lit(f"expected {out_dim} features, the network gave "), width.cast("string"))
+        numbers = F.when(width != out_dim, F.raise_error(wrong)).otherwise(numbers)
+    return told.withColumn(output_col, numbers).drop("_told")

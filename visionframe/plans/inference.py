@@ -55,17 +55,23 @@ def fit_image_head(spark: SparkSession, files: DataFrame, out_dir: str) -> str:
     return f"{out_dir}/head"
 
 
-def predict_files(spark: SparkSession, files: DataFrame, head_dir: str, backbone: str = BACKBONE, k: int = 3) -> DataFrame:
-    """Top-``k`` labels of image files by a stored head, which must belong to ``backbone``."""
+def load_head(spark: SparkSession, head_dir: str, backbone: str) -> tuple[DataFrame, bool]:
+    """The stored head for features of ``backbone``, and whether it normalises vectors; another one is an error."""
     heads = load_model_tables(spark, head_dir, backbone)
     about = heads.select("model", "normalised").first()
     if about is None or about["model"] != backbone:
         raise HeadError(f"no head for features of {backbone!r} in {head_dir}: found {about and about['model']!r}")
+    return heads, about["normalised"]
+
+
+def predict_files(spark: SparkSession, files: DataFrame, head_dir: str, backbone: str = BACKBONE, k: int = 3) -> DataFrame:
+    """Top-``k`` labels of image files by a stored head, which must belong to ``backbone``."""
+    heads, normalised = load_head(spark, head_dir, backbone)
     samples = image_features(files).select(
         F.xxhash64("path").alias("sample_id"), "path", F.lit(backbone).alias("model"), F.lit(None).cast("string").alias("label"),
         F.col("features").cast("array<double>").alias("vector"), F.lit(True).alias("valid"),
     )
-    scored = score_ops.linear_head_scores(samples, score_ops.pack_heads(heads), normalize=about["normalised"])
+    scored = score_ops.linear_head_scores(samples, score_ops.pack_heads(heads), normalize=normalised)
     return score_ops.top_k_records(score_ops.with_outcomes(scored), k).select(
         F.col("path").alias("image"),
         file_name("path").alias("file_name"),

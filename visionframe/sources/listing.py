@@ -1,33 +1,18 @@
-"""Listing image files: from a file system or from a stored listing table.
+"""Listings of image files, and what they hold.
 
-A listing has ``path, modification_time, length`` and optionally
-``content``.  :func:`list_files` reads one from a folder with Spark's
-``binaryFile`` source; selecting only those columns means file bytes are
-never read.  Note that Spark's file scans skip names that start with ``_`` or
-``.`` and empty files; a stored listing table keeps them.
-
-:func:`scan_labeled_folders` and :func:`scan_image_files` work on either kind
-of listing.
+A listing has ``path, modification_time, length`` and optionally ``content``.
+:func:`visionframe.sources.dataset_files.list_files` makes one of a folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visionframe.functions.paths import class_folder, is_image_path, starts_with
 from visionframe.operators.ordering import rank_in_order
 
 
-def list_files(spark: SparkSession, root: str, with_content: bool = False) -> DataFrame:
-    """Recursive listing of ``root`` as ``path, modification_time, length[, content]``."""
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    cols = [F.col("path"), F.col("modificationTime").alias("modification_time"), F.col("length")]
-    if with_content:
-        cols.append(F.col("content"))
-    return raw.select(*cols)
-
-
 def _as_folder(root: str) -> str:
     return root if root.endswith("/") else root + "/"
 

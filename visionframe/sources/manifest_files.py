@@ -9,10 +9,14 @@ and extra columns are ignored.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visionframe.operators.manifest import ManifestError
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -100,7 +104,14 @@ def read_repaired(spark: SparkSession, out_dir: str) -> DataFrame:
     return df.select("manifest", "line_no", "path", "label", "comment")
 
 
-def read_manifest_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read headed manifest CSV files as text columns, with ``manifest`` the source file name."""
-    df = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(paths)
-    return df.withColumn("manifest", F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1))
+def read_manifest_csv(spark: SparkSession, root: str, manifest: str) -> DataFrame:
+    """``manifest, path, label`` of a headed CSV file below ``root``, as text; columns are found by name.
+
+    A file without a column ``path`` or ``label`` is an error.
+    """
+    # Spark takes these characters of a path as patterns.
+    name = re.sub(r"([\\{}\[\]*?])", r"\\\1", f"{root}/{manifest}")
+    df = spark.read.options(**CSV_READ_OPTIONS).csv(name)
+    if absent := [column for column in ("path", "label") if column not in df.columns]:
+        raise ManifestError(f"{manifest} has no column {' and no column '.join(absent)}: found {df.columns}")
+    return df.select(F.lit(manifest).alias("manifest"), "path", "label")
