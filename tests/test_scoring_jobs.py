@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from visionframe.operators.scoring import scored_only
+from visionframe.plans.evaluation import run_approx_loss_quantiles
+from visionframe.plans.scoring import load_scored
 from tests.oracle import assert_same
 from visionframe.plans import evaluation as e
 from visionframe.plans import scoring as s
@@ -60,3 +63,11 @@ def test_matrix_logits_match_the_array_expression_logits(spark, odd_dir, normali
         else:
             assert got[key]["logits"] == pytest.approx(row["logits"], rel=1e-12, abs=1e-12)
     assert fast.where(F.col("logits").isNotNull()).count() > 0
+
+
+def test_loss_quantiles_have_the_right_rank(spark, mid_dir):
+    losses = scored_only(load_scored(spark, mid_dir)).select("model", "split", "loss").toPandas()
+    for row in run_approx_loss_quantiles(spark, mid_dir).collect():
+        own = losses[(losses["model"] == row["model"]) & (losses["split"] == row["split"])]["loss"]
+        assert row["n"] == len(own)
+        assert (own < row["value"]).mean() <= row["q"] + 1e-3 and (own <= row["value"]).mean() >= row["q"] - 1e-3

@@ -157,3 +157,12 @@ def test_stored_normalised_head_gives_the_fitted_logits(spark, tmp_path):
     assert all(r["normalised"] for r in heads.collect())
     got = linear_head_scores(rows, pack_heads(heads), normalize=True).orderBy("sample_id").collect()
     assert np.allclose([r["logits"] for r in got], T.forward(params, X)[0])
+
+
+@pytest.mark.parametrize("job", [tr.run_fit_classifier, tr.run_fit_layer_norm_head_mixup], ids=["linear", "normalised_mixup"])
+def test_fitted_heads_beat_the_largest_class(spark, mid_dir, job):
+    features = spark.read.parquet(f"{mid_dir}/image_features.parquet").where("split = 'test'").dropDuplicates(["sample_id"])
+    for row in job(spark, mid_dir).collect():
+        labels = [r["label"] for r in features.where(F.col("model") == row["model"]).collect()]
+        assert 0 < row["n_test"] <= len(labels) and row["best_epoch"] >= 1
+        assert row["test_accuracy"] > 0.2 + max(labels.count(label) for label in set(labels)) / len(labels)

@@ -58,9 +58,7 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
         elif kind == 2:
             cur = (row + prior) & 0xFF
         elif kind == 1:
-            cur = row.copy()
-            for x in range(bpp, stride):
-                cur[x] = (cur[x] + cur[x - bpp]) & 0xFF
+            cur = row.reshape(-1, bpp).cumsum(axis=0).ravel() & 0xFF
         elif kind == 3:
             cur = row.copy()
             for x in range(stride):

@@ -347,16 +347,22 @@ def to_tensor(images: DataFrame) -> DataFrame:
 
 
 def normalize_channels(tensors: DataFrame) -> DataFrame:
-    """Standardise each channel with the ImageNet means and deviations (JVM array expression)."""
-    mean = F.array(*[F.lit(m) for m in imaging.IMAGENET_MEAN])
-    std = F.array(*[F.lit(s) for s in imaging.IMAGENET_STD])
-    plane = F.col("shape")[1] * F.col("shape")[2]
+    """Standardise each channel with the ImageNet means and deviations."""
+    ship_package(tensors.sparkSession)
+    schema = _arrow_schema(tensors, TENSOR_SCHEMA)
+    mean, std = (np.array(v, np.float64)[:, None] for v in (imaging.IMAGENET_MEAN, imaging.IMAGENET_STD))
 
-    def standardise(v, i):
-        c = (i / plane).cast("int")
-        return ((v - F.get(mean, c)) / F.get(std, c)).cast("float")
-
-    return tensors.select("path", "shape", F.transform("tensor", standardise).alias("tensor"))
+    def run(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_PER_BATCH):
+                batch = whole.slice(at, ROWS_PER_BATCH)
+                lists = batch["tensor"]
+                # The values of a list array are one block; every tensor has three channels of equal size.
+                values = [t.values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(3, -1) if t.is_valid else None for t in lists]
+                scaled = [None if v is None else ((v - mean) / std).astype(np.float32).ravel() for v in values]
+                yield pa.RecordBatch.from_arrays([batch["path"], batch["shape"], pa.array(scaled, schema.field("tensor").type)], schema=schema)
+
+    return tensors.select("path", "shape", "tensor").mapInArrow(run, TENSOR_SCHEMA)
 
 
 def _with_draws(rows: DataFrame, preset: str, size: int, seed: int, epoch: int) -> DataFrame:

@@ -24,6 +24,7 @@ from visionframe.functions.paths import (
     starts_with,
     strip_ws,
 )
+from visionframe.session import checkpoint_root
 
 
 class ManifestError(ValueError):
@@ -256,7 +257,8 @@ def validate_manifests(rows: DataFrame, files: DataFrame, root: str) -> tuple[Da
     manifests; ``quarantined`` holds ``manifest, line_no, path, label,
     reason`` for each failing row.
     """
-    checked = check_manifests(rows, files, root)
+    checkpoint_root(rows.sparkSession)
+    checked = check_manifests(rows, files, root).checkpoint(eager=True)
     good = checked.where(F.col("reason").isNull()).select(
         "manifest", "line_no", "split", F.col("clean_path").alias("path"), F.col("clean_label").alias("label")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from visionframe.functions.paths import clean_path, manifest_split, split_folder_and_class, starts_with
 from visionframe.operators.manifest import class_folder_images
+from visionframe.session import checkpoint_root
 
 
 def class_balance(files: DataFrame, root: str, folders: Iterable[str]) -> DataFrame:
@@ -51,27 +52,20 @@ def duplicate_content(files: DataFrame, root: str) -> DataFrame:
     split folder of ``root``; loose files have no class).
     """
     _folder, label = split_folder_and_class("path", root)
-    keyed = files.where(F.length("content") > 0).select(
-        "path",
-        F.when(starts_with("path", root), label).alias("label"),
-        content_digest().alias("digest"),
-        F.col("length"),
+    checkpoint_root(files.sparkSession)
+    # Only files that share their length with another are read, each of them once.
+    lengths = files.where("length > 0").groupBy("length").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("length")
+    keyed = (
+        files.join(lengths, "length", "left_semi")
+        .select("path", F.when(starts_with("path", root), label).alias("label"), content_digest().alias("digest"))
+        .checkpoint(eager=True)
     )
-    groups = keyed.groupBy("digest", "length").agg(
+    groups = keyed.groupBy("digest").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.min("path").alias("group_path"),
+        F.size(F.collect_set("label")).cast("long").alias("n_labels"),
     )
-    group_labels = (
-        keyed.where(F.col("label").isNotNull())
-        .select("digest", "length", "label")
-        .distinct()
-        .groupBy("digest", "length")
-        .agg(F.count(F.lit(1)).alias("n_labels"))
-    )
-    dup_groups = groups.where(F.col("n_files") > 1).join(group_labels, ["digest", "length"], "left")
-    return keyed.join(dup_groups, ["digest", "length"], "inner").select(
-        "path", "group_path", "n_files", F.coalesce("n_labels", F.lit(0)).cast("long").alias("n_labels")
-    )
+    return keyed.join(groups.where("n_files > 1"), "digest").select("path", "group_path", "n_files", "n_labels")
 
 
 def approx_distinct_per_class(files: DataFrame, root: str, folders: Iterable[str], rsd: float = 0.01) -> DataFrame:

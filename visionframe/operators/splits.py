@@ -150,9 +150,22 @@ def prepare_splits(
     return both.select(relative_to("path", base or root).alias("path"), "label", "split")
 
 
-def split_counts(splits: DataFrame) -> DataFrame:
-    """Images per split and class: ``split, label, n``."""
-    return splits.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
+def planned_counts(
+    files: DataFrame, root: str, fraction: float = 0.1, train_folder: str = "train", test_folder: str = "val"
+) -> DataFrame:
+    """``split, label, n`` of what :func:`prepare_splits` gives, from the files' numbers per class alone."""
+    counts = []
+    for folder in (train_folder, test_folder):
+        counted = scan_labeled_folders(files, f"{root}{folder}/").groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+        counts.append(counted.checkpoint(eager=True))
+        if counts[-1].isEmpty():
+            raise SplitError(f"folder {folder!r} yields no image")
+    train, test = counts
+    total = train.agg(F.sum("n")).first()[0]
+    quotas = class_quotas(train, total, split_sizes(total, fraction)[0])
+    sides = F.array(*[F.struct(F.lit(split).alias("split"), F.col(c).alias("n")) for split, c in (("train", "n_train_c"), ("val", "n_val_c"))])
+    parts = quotas.select("label", F.inline(sides)).select("split", "label", F.col("n").cast("long").alias("n")).where("n > 0")
+    return parts.unionByName(test.select(F.lit("test").alias("split"), "label", "n"))
 
 
 def split_report(splits: DataFrame) -> DataFrame:

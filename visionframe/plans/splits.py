@@ -85,8 +85,7 @@ def run_build_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts follow the quota rule even where a class has a single file,
     so this report also describes trees that the strict split rejects.
     """
-    files = read_table(spark, data_dir, "image_files")
-    return ops.split_counts(ops.prepare_splits(files, TREE, check_classes=False))
+    return ops.planned_counts(read_table(spark, data_dir, "image_files"), TREE)
 
 
 BUILD_SPLITS_SQL = f"""
