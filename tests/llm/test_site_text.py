@@ -21,9 +21,9 @@ def test_article_without_what_is_beside_it(spark):
     pages += [(200, "u", None), (201, None, ""), (202, "u", "just text &lt; here"), (203, "u", "<p>cut <b"), (204, "u", "<div>" * 3000 + "deep")]
     df = spark.createDataFrame([(*p, "e") for p in pages], "page_id long, url string, html string, text string")
     got = {r["row"]["page_id"]: r["text"] for r in extract_text(df).collect()}
-    assert got[7] == "First bold text — 7 same block\nSecond7"  # the other blocks are alike on the host's pages
-    assert "Written by our staff." in got[100]
-    assert got[100].startswith("Title & more\nFirst bold text — x same block\nSecondx\none\ntwo")
+    # The article stays whole, also where it is alike on all pages of the host.
+    for i, told in ((7, "7"), (100, "x")):
+        assert got[i] == f"Title & more\nFirst bold text — {told} same block\nSecond{told}\none\ntwo\nWritten by our staff."
     assert [got[i] for i in range(200, 205)] == ["", "", "just text < here", "cut", "deep"]
     assert extract_text(df.limit(0)).count() == 0
 
@@ -45,6 +45,23 @@ def test_names_do_not_drop_the_article(spark):
     assert got[107] == "Day 7\nMet 7 friends."
 
 
+def test_shapes_of_pages(spark):
+    story = "<p>The sea rose {0} times in a long and windy night.</p><p>Then it fell again, and all was calm.</p>"
+    told = "The sea rose {0} times in a long and windy night.\nThen it fell again, and all was calm."
+    shapes = [
+        (f"<form><h1>Tides</h1>{story}<input name=x></form>", "Tides\n" + told),
+        (f"<h1>Tides</h1><article>{story}</article><p>Hello {{0}}</p>", "Tides\n" + told),
+        (f"<div>{story}</div><article>Read more</article>", told + "\nRead more"),
+        (f"<article>{story}</article><ul class='commentlist'><li>I saw {{0}} of them!</ul>", told),
+        (f"{story}<ol class='comment-list'><li>I saw {{0}} of them!</ol><form>Your {{0}} words</form><div class=ad>Buy {{0}}</div>", told),
+    ]
+    pages = [(100 * s + i, f"http://{s}.example/{i}", page.format(i)) for s, (page, _) in enumerate(shapes) for i in range(25)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["row"]["page_id"]: r["text"] for r in extract_text(df, min_importance=0.0).collect()}
+    for s, (_, text) in enumerate(shapes):
+        assert [got[100 * s + i] for i in range(25)] == [text.format(i) for i in range(25)], s
+
+
 def test_whole_table(spark, odd_dir):
     pages = {}
     for r in spark.read.parquet(f"{odd_dir}/pages.parquet").collect():

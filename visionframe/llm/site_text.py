@@ -4,8 +4,12 @@ All pages of a host are merged into one style tree, whose nodes are the chains
 of tags and classes that lead to a text.  A node's importance is the entropy of
 its content over the host's pages: near 1 where every page says something else,
 near 0 where all say the same.  A class, id or role that names a menu, footer,
-advert and the like lowers a node's importance, unless the element holds the
+banner and the like lowers a node's importance, unless the element holds the
 page's article.  Nodes of low importance are left out of every page.
+
+What a page itself marks as its article stays whole, however often the site says the
+same.  Forms, adverts and reader comments go, however much they differ, unless such
+an element holds the article.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from visionframe.session import ship_package
 
 #: Elements that are never part of an article.
 ASIDE_TAGS = frozenset(
-    "head script style noscript template nav aside footer form button select textarea iframe object svg canvas dialog menu".split()
+    "head script style noscript template nav aside footer button select textarea iframe object svg canvas dialog menu".split()
 )
 #: Words in a class, id or role that mostly name something beside the article.
 ASIDE_WORDS = frozenset(
@@ -35,7 +39,10 @@ ASIDE_WORDS = frozenset(
     "disqus share sharing social related recommended newsletter subscribe subscription login signup search pagination "
     "complementary contentinfo dialog alert".split()
 )
+#: Of these, words that name what never belongs to an article, whatever it says.
+OUTSIDE_WORDS = frozenset("ad ads advert adverts advertisement advertisements sponsor sponsored promo disqus".split())
 SITE_HEADER = frozenset(["header", "site-header", "page-header", "top-header", "global-header"])
+HEADING = re.compile(r"/h1\.[^/]*$")
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike "
@@ -53,6 +60,7 @@ class PageText(HTMLParser):
         self.open: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []  # tag, path, aside, article, named
         self.blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
         self.n_named = 0
+        self.outside: set[int] = set()  # named elements that go unless they hold the article: forms, adverts and comments
         self.titled: set[int] = set()  # named elements with a main heading
         self.words: list[str] = []
         self.at = ("", False, False, ())
@@ -88,11 +96,13 @@ class PageText(HTMLParser):
         names = " ".join(told.values()).lower()
         path, aside, article, named = self.open[-1][1:] if self.open else ("", False, False, ())
         aside = aside or tag in ASIDE_TAGS or "hidden" in told or (tag == "header" and not article)
-        if tag not in ("html", "body", "main", "article") and not (
-            ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", names)) and SITE_HEADER.isdisjoint(names.split())
-        ):
+        words = re.findall("[a-z]+", names) if tag not in ("html", "body", "main") else []
+        outside = tag == "form" or not OUTSIDE_WORDS.isdisjoint(words) or any(word.startswith("comment") for word in words)
+        if outside or words and tag != "article" and not (ASIDE_WORDS.isdisjoint(words) and SITE_HEADER.isdisjoint(names.split())):
             self.n_named += 1
             named = (*named, self.n_named)
+            if outside:
+                self.outside.add(self.n_named)
         if tag == "h1" and not aside:
             self.titled.update(named)
         article = article or tag in ("article", "main")
@@ -116,23 +126,35 @@ class PageText(HTMLParser):
         self.words.append(data)
 
 
-def article_blocks(html: str) -> list[tuple[str, str, bool]]:
+def article_blocks(html: str) -> list[tuple[str, str, bool | None]]:
     """(style path, text, named as an aside) of the page's article, or of the whole body where nothing is marked as one.
 
-    Names do not count on elements that hold the article: those with the main
-    heading or, where all articles stand in named elements, with half of the text.
+    The last is None where the page marks a text as its article, which then stays.
+    A main heading beside the article belongs to it.  An article element with less
+    text than there is beside it is a teaser and marks nothing.  Names do not count
+    on elements that hold the article: those with the main heading or with half of
+    the text.
     """
     page = PageText(html)
-    holders = page.titled
-    if not any(article and holders.issuperset(named) for _, _, article, named in page.blocks):
-        sizes = Counter()
-        for _, text, _, named in page.blocks:
-            sizes.update(dict.fromkeys(named, len(text)))
-        half = sum(len(text) for _, text, _, _ in page.blocks) / 2
+    sizes = Counter()
+    for _, text, _, named in page.blocks:
+        sizes.update(dict.fromkeys(named, len(text)))
+    half = sum(len(text) for _, text, _, _ in page.blocks) / 2
+    holders = page.titled | {element for element in page.outside if sizes[element] > half}
+    gone = page.outside - holders
+    found = [block for block in page.blocks if gone.isdisjoint(block[3])]
+    if not any(article and holders.issuperset(named) for _, _, article, named in found):
         holders = holders | {element for element, size in sizes.items() if size >= half}
-    blocks = [(path, text, article, not holders.issuperset(named)) for path, text, article, named in page.blocks]
-    marked = any(article and not aside for _, _, article, aside in blocks)
-    return [(f"{path} aside" if aside else path, text, aside) for path, text, article, aside in blocks if article or not marked]
+    blocks = [(path, text, article, not holders.issuperset(named)) for path, text, article, named in found]
+    within, beside = (sum(len(text) for _, text, article, aside in blocks if article == side and not aside) for side in (True, False))
+    if not within or within < beside:
+        return [(f"{path} aside" if aside else path, text, aside) for path, text, _, aside in blocks]
+    headed = any(article and HEADING.search(path) for path, _, article, _ in blocks)
+    return [
+        (f"{path} aside", text, True) if aside else (path, text, None)
+        for path, text, article, aside in blocks
+        if article or not headed and not aside and HEADING.search(path)
+    ]
 
 
 def judged_nodes(pages: DataFrame, min_pages: int, min_importance: float) -> DataFrame:
@@ -154,8 +176,8 @@ def judged_nodes(pages: DataFrame, min_pages: int, min_importance: float) -> Dat
                 for path, text, aside in article_blocks(html.as_py() or ""):
                     nodes.setdefault((path, aside), xxhash.xxh64()).update(text)
                 told = [(xxhash.xxh64_intdigest(path) >> 1, aside, content.intdigest() >> 1) for (path, aside), content in nodes.items()]
-                page = xxhash.xxh64_intdigest(repr(sorted(told))) >> 1
-                rows += [(host, *node, page) for node in told]
+                page = xxhash.xxh64_intdigest(repr(sorted(told, key=str))) >> 1
+                rows += [(host, *node, page) for node in told if node[1] is not None]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             types = (pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -204,7 +226,7 @@ def extract_text(
                     "\n".join(
                         text
                         for path, text, aside in article_blocks(html.as_py() or "")
-                        if aside == (bool(judged) and xxhash.xxh64_intdigest(path) >> 1 in judged)
+                        if aside is None or aside == (bool(judged) and xxhash.xxh64_intdigest(path) >> 1 in judged)
                     )
                 )
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
