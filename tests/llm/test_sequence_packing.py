@@ -15,9 +15,7 @@ from visionframe.llm import sequence_packing as packing
 
 
 def reference_tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def check(rows, texts, capacity=2048):

@@ -25,6 +25,7 @@ from visionframe.llm.rows import table
 from visionframe.session import ship_package
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
+SPECIAL = {"<|endoftext|>": 50256}  # strings that are one token of their own in this vocabulary
 #: How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE = 1 << 20  # characters of a long text that are tokenised at once
@@ -35,7 +36,7 @@ POOL = 4096  # waiting pieces
 class ByteTokenizer:
     """Token ids of a byte-level BPE vocabulary given as ranked byte strings.
 
-    The strings of special tokens are ordinary text.  Such a vocabulary never
+    The strings of special tokens get their own ids.  Such a vocabulary never
     joins what a space between two visible characters separates, so very long
     texts are cut there and encoded slice by slice.
     """
@@ -48,7 +49,7 @@ class ByteTokenizer:
             "corpus",
             pat_str=PATTERN,
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-            special_tokens={},
+            special_tokens=SPECIAL,
         )
 
     def ids(self, text: str) -> bytes:
@@ -57,7 +58,7 @@ class ByteTokenizer:
         while at < len(text):
             cut = CUT.search(text, at + SLICE)
             end = cut.end() if cut else len(text)
-            parts.append(np.array(self.encoding.encode_ordinary(text[at:end]), "<u4").tobytes())
+            parts.append(np.array(self.encoding.encode(text[at:end], allowed_special="all"), "<u4").tobytes())
             at = end
         return b"".join(parts)
 
