@@ -69,6 +69,13 @@ def test_odd_documents_and_several_blocks(spark):
     assert find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_item_ids_of_other_types(spark):
+    docs = spark.createDataFrame([("a", "see the lonely words here")], "name string, text string")
+    for kind, item in (("string", "q-1"), ("int", 7)):
+        items = spark.createDataFrame([(item, "lonely words")], f"item_id {kind}, text string")
+        assert [r["items"] for r in find_leaks(docs, items).collect()] == [[item]]
+
+
 def test_whole_table(spark, odd_dir):
     items = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/benchmark.parquet").select("item_id", "text").collect()]
     windows = windows_of(items)

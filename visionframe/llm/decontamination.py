@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from visionframe.llm.rows import boxed, table
 from visionframe.session import ship_package
@@ -148,7 +149,7 @@ def find_leaks(
     item_text_col: str = "text",
     *,
     window: int = 10,
-    block_words: int = 2_000_000,
+    block_words: int = 200_000,
 ) -> DataFrame:
     """Every document row with what it shares with benchmark items.
 
@@ -175,10 +176,11 @@ def find_leaks(
             T.StructField("clean", T.BinaryType()),
         ]
     )
+    ids = to_arrow_schema(items.select(item_col).schema)[0].type
     for block in range(blocks):
         part = items.select(F.col(item_col), item_text).where(F.pmod(F.xxhash64(item_col), F.lit(blocks)) == block)
         shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(((i, bytes(t)) for i, t in part.toLocalIterator()), window))
-        told = told.mapInArrow(_searcher(shared, last=block == blocks - 1), kind)
+        told = told.mapInArrow(_searcher(shared, ids, last=block == blocks - 1), kind)
     return told.select(
         "row",
         "n_words",
@@ -188,7 +190,7 @@ def find_leaks(
     )
 
 
-def _searcher(shared, last: bool):
+def _searcher(shared, ids: pa.DataType, last: bool):
     def merged(spans: list) -> list[tuple[int, int]]:
         out: list[tuple[int, int]] = []
         for start, end in sorted(map(tuple, spans)):
@@ -220,7 +222,7 @@ def _searcher(shared, last: bool):
                     batch["text"],
                     pa.array(counts, pa.int64()),
                     pa.array([[list(s) for s in spans] for spans in all_spans], pa.list_(pa.list_(pa.int64()))),
-                    pa.array(all_items, pa.list_(pa.int64())),
+                    pa.array(all_items, pa.list_(ids)),
                     pa.array(clean, pa.binary()),
                 ],
                 ["row", "text", "n_words", "spans", "items", "clean"],
