@@ -173,13 +173,13 @@ def score_quality(
     kind = source.schema["doc_id"].dataType.simpleString()
     told = stored(source.mapInArrow(features, f"doc_id {kind}, features array<double>"))
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).where("label IS NOT NULL").distinct()
-    train = (
-        told.where(~held_out(F.col("doc_id")))
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "features", "label")
-        .limit(max_train_rows)
-        .toPandas()
-    )
+    train = told.where(~held_out(F.col("doc_id"))).join(known, "doc_id")
+    total = train.count()
+    if total > max_train_rows:
+        # A threshold on the hash leaves few more rows than wanted, so that what tasks send does not grow with the table.
+        share = min(1.0, (max_train_rows + 10 * max_train_rows**0.5 + 10) / total)
+        train = train.where(F.xxhash64("doc_id") <= int(-(2**63) + share * (2**64 - 2**11)))
+    train = train.orderBy(F.xxhash64("doc_id"), "features", "label").limit(max_train_rows).toPandas()
     model = fit_model(np.stack(train["features"]), train["label"].to_numpy(float)) if len(train) else None
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
