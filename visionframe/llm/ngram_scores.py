@@ -1,6 +1,6 @@
 """Stupid-backoff language-model scores of documents, from the corpus's own n-gram counts.
 
-Every word counts, however rare, and n-grams are known by 64-bit hashes.
+Every word counts, however rare, and n-grams are known by 56-bit hashes.
 Documents are dealt into groups of a fixed amount of text.  Each group adds up its
 own n-grams and sends them in ``PARTS`` blocks to the parts of the count table,
 which is dealt out by hash; each part adds up the blocks and answers every group
@@ -34,9 +34,11 @@ PART_BITS = 8  # of a hash choose one of PARTS parts
 PARTS = 1 << PART_BITS
 TEAM = 512  # groups whose blocks meet in one task
 BLOCKS = "group long, part long, ngrams binary, n binary"
-RANDOM_BYTES = 5  # low bytes of the gaps between a group's sorted hashes, which do not compress
+HASH_BITS = 56  # of an n-gram's hash are kept
+RANDOM_BYTES = 4  # low bytes of the gaps between a group's sorted hashes, which do not compress
 ZSTD = pa.Codec("zstd", compression_level=6)
 NO_WORD = np.uint64(0x9E3779B97F4A7C15)  # stands before a text's first word; every running word counts it once
+FIRST = NO_WORD >> np.uint64(64 - HASH_BITS)
 
 
 def _longer(before: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -49,7 +51,7 @@ def _longer(before: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the different rows, their numbers of words, and the n-grams that end at each word, a line per length.
 
-    Where a text has too few words before, the n-gram is ``NO_WORD``.
+    Where a text has too few words before, the n-gram is ``FIRST``.
     """
     from xxhash import xxh64_intdigest
 
@@ -62,7 +64,7 @@ def _ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for n in range(1, ORDER):
         before = np.where(place == 0, NO_WORD, np.roll(lines[-1], 1))
         lines.append(np.where(place < n - 1, NO_WORD, _longer(before, words)))
-    return keys, sizes, np.stack(lines)
+    return keys, sizes, np.stack(lines) >> np.uint64(64 - HASH_BITS)
 
 
 def _packed(numbers: np.ndarray, plain: int = 0) -> bytes:
@@ -80,7 +82,7 @@ def _unpacked(packed: bytes, kind: type, plain: int = 0) -> np.ndarray:
 
 def _blocks(group: int, ngrams: np.ndarray, n: np.ndarray, depth: int) -> pa.Table:
     """Sorted n-grams and their counts, cut by the first ``depth * PART_BITS`` bits of the hash."""
-    parts, starts = np.unique(ngrams >> np.uint64(64 - depth * PART_BITS), return_index=True)
+    parts, starts = np.unique(ngrams >> np.uint64(HASH_BITS - depth * PART_BITS), return_index=True)
     cuts = [slice(*ends) for ends in zip(starts, np.append(starts[1:], len(ngrams)), strict=True)]
     return pa.table(
         {
@@ -110,8 +112,8 @@ def group_counts(texts: DataFrame) -> DataFrame:
 
     def run(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
         _, sizes, lines = _ngrams(texts)
-        found, n = np.unique(np.append(lines, NO_WORD), return_counts=True)
-        n[found == NO_WORD] = sizes.sum()
+        found, n = np.unique(np.append(lines, FIRST), return_counts=True)
+        n[found == FIRST] = sizes.sum()
         return _blocks(key[0].as_py(), found, n, 1)
 
     return texts.groupBy("group").applyInArrow(run, BLOCKS)
@@ -145,7 +147,7 @@ def corpus_counts(counts: DataFrame, groups: int, team: int = TEAM, depth: int =
 def _scores(texts: pa.Table, counts: pa.Table) -> pa.Table:
     """``key``, ``n_tokens`` and ``log_score`` of a group's rows that have words."""
     keys, sizes, lines = _ngrams(texts)
-    found, at = np.unique(np.append(lines, NO_WORD), return_inverse=True)
+    found, at = np.unique(np.append(lines, FIRST), return_inverse=True)
     none, at = at[-1], at[:-1].reshape(lines.shape)
     all_n = np.concatenate([_unpacked(b, np.int64) for b in counts.sort_by("part")["all_n"].to_pylist()])
     row = np.repeat(np.arange(len(keys)), sizes)
