@@ -52,6 +52,7 @@ def test_shapes_of_pages(spark):
         (f"<form><h1>Tides</h1>{story}<input name=x></form>", "Tides\n" + told),
         (f"<h1>Tides</h1><article>{story}</article><p>Hello {{0}}</p>", "Tides\n" + told),
         (f"<div>{story}</div><article>Read more</article>", told + "\nRead more"),
+        ("<div class=ad>Buy {0} of these while they last, and they will not last for long</div><article><h1>Day {0}</h1></article>", "Day {0}"),
         (f"<article>{story}</article><ul class='commentlist'><li>I saw {{0}} of them!</ul>", told),
         (f"{story}<ol class='comment-list'><li>I saw {{0}} of them!</ol><form>Your {{0}} words</form><div class=ad>Buy {{0}}</div>", told),
     ]

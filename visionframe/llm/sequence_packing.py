@@ -58,7 +58,12 @@ class ByteTokenizer:
         while at < len(text):
             cut = CUT.search(text, at + SLICE)
             end = cut.end() if cut else len(text)
-            parts.append(np.array(self.encoding.encode(text[at:end], allowed_special="all"), "<u4").tobytes())
+            part = text[at:end]
+            if any(special in part for special in SPECIAL):
+                ids = self.encoding.encode(part, allowed_special="all")
+            else:
+                ids = self.encoding.encode_ordinary(part)
+            parts.append(np.array(ids, "<u4").tobytes())
             at = end
         return b"".join(parts)
 

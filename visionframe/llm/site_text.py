@@ -140,7 +140,9 @@ def article_blocks(html: str) -> list[tuple[str, str, bool | None]]:
     for _, text, _, named in page.blocks:
         sizes.update(dict.fromkeys(named, len(text)))
     half = sum(len(text) for _, text, _, _ in page.blocks) / 2
-    holders = page.titled | {element for element in page.outside if sizes[element] > half}
+    holders = page.titled
+    if not any(article and page.outside.isdisjoint(named) for _, _, article, named in page.blocks):
+        holders = holders | {element for element in page.outside if sizes[element] > half}
     gone = page.outside - holders
     found = [block for block in page.blocks if gone.isdisjoint(block[3])]
     if not any(article and holders.issuperset(named) for _, _, article, named in found):
