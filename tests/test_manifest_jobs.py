@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
+from visionframe.operators.manifest import ManifestError, attach_images, require_files
 from visionframe.plans import manifests as m
 
 CASES = [
@@ -36,3 +37,13 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_strict_joins_name_the_rows_without_files(spark):
+    rows = spark.createDataFrame([("a.csv", 1, "x.png", "l"), ("a.csv", 2, "gone.png", "l")], "manifest string, line_no int, path string, label string")
+    files = spark.createDataFrame([("root/x.png", 1, b"x")], "path string, length long, content binary")
+    attached, missing = attach_images(rows, files, "root/")
+    assert [r["line_no"] for r in attached.collect()] == [1]
+    require_files(missing.limit(0))
+    with pytest.raises(ManifestError, match="a.csv:2"):
+        require_files(missing)
