@@ -9,7 +9,13 @@ import numpy as np
 import xxhash
 
 from visionframe.llm.components import connected_components
-from visionframe.llm.simhash_dedup import drop_near_duplicates, fingerprint_links, near_duplicates, run_near_duplicate_documents
+from visionframe.llm.simhash_dedup import (
+    drop_near_duplicates,
+    filed_prints,
+    fingerprint_links,
+    near_duplicates,
+    run_near_duplicate_documents,
+)
 
 
 def plain_fingerprint(text):
@@ -65,6 +71,21 @@ def test_links_between_close_fingerprints(spark):
     assert [roots.get(v, v) for v in near] == plain_components([(v, v) for v in near])
 
 
+def test_dense_files_are_filed_anew(spark):
+    rng = np.random.default_rng(6)
+    # All agree in their first 44 bits, so every fingerprint shares files with all others.
+    near = sorted({(0x5A5A5A5A5A5 << 20 | int(v)) & (2**63 - 1) for v in rng.integers(0, 2**20, 900)})
+    near += [v ^ 3 << 40 for v in near[:50]]
+    df = spark.createDataFrame([(v,) for v in near], "fingerprint long")
+    expected = plain_components([(v, v) for v in near], 2)
+    for max_file in (5, 300, 10**6):
+        links = fingerprint_links(df, 2, max_file=max_file)
+        roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
+        assert [roots.get(v, v) for v in near] == expected
+    filed = filed_prints(df, 2, 12)
+    assert filed.groupBy("key").count().agg({"count": "max"}).first()[0] <= 2**10
+
+
 def test_whole_table(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
     prints = [(i, plain_fingerprint(t)) for i, t in docs]

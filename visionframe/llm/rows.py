@@ -31,3 +31,8 @@ def stored(df: DataFrame) -> DataFrame:
 def row_key(id_col: str, text_col: str):
     """A 64-bit key of a document row, the same wherever it is computed; equal rows share it."""
     return F.xxhash64(F.col(id_col), F.col(text_col), F.col(text_col).isNull())
+
+
+def marked_small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df``, a stored table of one or two narrow columns, to be broadcast in joins if it has at most ``most`` rows."""
+    return F.broadcast(df) if df.count() <= most else df

@@ -14,12 +14,19 @@ Links are found among distinct fingerprints, so exact copies cost nothing:
    distances to any pivot differ by more than ``max_bits`` is no link.
 3. The exact distance decides about the pairs that are left.  A file reports
    only links that join two of its groups, never all pairs of a dense group.
+
+A file of very many different fingerprints is not compared.  Its fingerprints are
+filed anew under more and smaller blocks, of which two linked ones agree in six
+and at last in twelve.  With 4 bits, files of the last kind leave 16 bits open and
+so hold 65,536 fingerprints at most, however large the corpus is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +34,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visionframe.llm.components import connected_components
-from visionframe.llm.rows import row_key, stored, table
+from visionframe.llm.rows import marked_small, row_key, stored, table
 from visionframe.session import ship_package
 
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 8, dtype=np.uint64)
 ROWS_AT_ONCE = 1 << 16
+AGREEING = (3, 6, 12)  # blocks that the fingerprints of a file share, for ever denser files
+MAX_FILINGS = 2000  # files that one fingerprint may be put in
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -105,17 +114,21 @@ def joining_links(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> list[t
             left = left[np.isin(first[left], first[root != first])]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` between the distinct values of ``fingerprint``, enough to connect all linked ones."""
-    blocks = max_bits + 3
+def filed_prints(prints: DataFrame, max_bits: int, agreeing: int) -> DataFrame:
+    """Each ``fingerprint`` with the ``key`` of every file it belongs to.
+
+    Fingerprints that differ in at most ``max_bits`` of ``max_bits + agreeing`` blocks share a file.
+    """
+    blocks = max_bits + agreeing
     edges = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [sum((1 << edges[i + 1]) - (1 << edges[i]) for i in chosen) for chosen in combinations(range(blocks), 3)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    masks = [sum((1 << edges[i + 1]) - (1 << edges[i]) for i in chosen) for chosen in combinations(range(blocks), agreeing)]
+    signed = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks])
     value = F.col("fingerprint")
-    filed = prints.select("fingerprint").distinct().select(
-        F.explode(F.array(*[F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])).alias("key"),
-        value,
-    )
+    return prints.select(F.explode(F.transform(signed, lambda m: F.xxhash64(m, value.bitwiseAND(m)))).alias("key"), value)
+
+
+def links_within_files(filed: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect what is linked inside each file."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -134,7 +147,29 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
                 keys, values = keys[whole:], values[whole:]
         yield found(len(keys))
 
-    return filed.repartition("key").sortWithinPartitions("key", "fingerprint").mapInArrow(run, "a long, b long").distinct()
+    return filed.repartition("key").sortWithinPartitions("key", "fingerprint").mapInArrow(run, "a long, b long")
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int, *, max_file: int = 4096) -> DataFrame:
+    """Links ``a``, ``b`` between the distinct values of ``fingerprint``, enough to connect all linked ones.
+
+    Files of more than ``max_file`` fingerprints are filed anew under smaller blocks.
+    """
+    prints, found = prints.select("fingerprint").distinct(), []
+    levels = [n for n in AGREEING if n == AGREEING[0] or comb(max_bits + n, n) <= MAX_FILINGS]
+    for agreeing in levels:
+        filed = filed_prints(prints, max_bits, agreeing)
+        if agreeing == levels[-1]:
+            found.append(links_within_files(filed, max_bits))
+            break
+        dense = stored(filed.groupBy("key").count().where(F.col("count") > max_file).select("key"))
+        if dense.isEmpty():
+            found.append(links_within_files(filed, max_bits))
+            break
+        dense = marked_small(dense)
+        found.append(links_within_files(filed.join(dense, "key", "left_anti"), max_bits))
+        prints = stored(filed.join(dense, "key", "left_semi").select("fingerprint").distinct())
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def near_duplicates(
