@@ -67,24 +67,17 @@ def repeated_words(hashes: Column) -> Column:
         ),
     )
 
-    def same(found: Column, place: Column, other: Column) -> Column:
-        return F.get(found, place).eqNullSafe(F.get(found, other))
-
     def covered(found: Column) -> Column:
-        # One long holds a window's leading hash bits and its place, so plain longs are sorted; whether
-        # neighbours are equal is then read from their whole hashes.
-        bits = 26
-        keyed = F.transform(
-            found,
-            lambda x, i: F.shiftleft(F.shiftright(x, bits), bits).bitwiseOR(i.cast("long")),
-        )
-        places = F.transform(F.sort_array(keyed), lambda x: x.bitwiseAND(F.lit((1 << bits) - 1)).cast("int"))
+        ordered = F.sort_array(F.transform(found, lambda x, i: F.struct(x.alias("window"), i.alias("place"))))
         again = let(
-            places,
-            lambda p: F.filter(
-                p,
-                lambda x, i: same(found, x, F.coalesce(F.get(p, i - 1), F.lit(-1)))
-                | same(found, x, F.coalesce(F.get(p, i + 1), F.lit(-1))),
+            ordered,
+            lambda o: F.transform(
+                F.filter(
+                    o,
+                    lambda x, i: x["window"].eqNullSafe(F.get(o, i - 1)["window"])
+                    | x["window"].eqNullSafe(F.get(o, i + 1)["window"]),
+                ),
+                lambda x: x["place"],
             ),
         )
         return let(
