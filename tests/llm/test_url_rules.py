@@ -36,7 +36,7 @@ def test_odd_urls_follow_the_longest_rule(spark):
     ]
     rows = [(i // 2, u, "extra") for i, u in enumerate(urls)] + [(None, "http://a.net/x", "extra")]
     pages = spark.createDataFrame(rows, "page_id long, url string, verdict string")
-    got = Counter(tuple(r) for r in judge_urls(pages, rule_table(spark, MORE_RULES), splits=3).collect())
+    got = Counter(tuple(r) for r in judge_urls(pages, rule_table(spark, MORE_RULES), sweep_rows=3).collect())
     assert got == Counter((i, u, *expected(u, MORE_RULES)) for i, u, _ in rows)
 
 

@@ -3,9 +3,10 @@
 A rule names a host and the start of a path and fits the host, its subdomains
 and every path with that start.  Keys are hosts with their labels reversed
 (``com.example.``) and then the path, so everything a rule covers lies in one
-interval of the key order.  A URL is looked up once per enclosing domain; rules
-and look-ups are sorted together, and at any place the active rules form a
-stack, each nested in the one below.  All of it is Spark windows and joins.
+interval of the key order.  A URL is looked up once per enclosing domain that
+has rules; rules and look-ups are sorted together, and at any place the active
+rules form a stack, each nested in the one below.  All of it is Spark windows
+and joins.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visionframe.llm.rows import table
+from visionframe.llm.rows import marked_small, stored, table
 
 #: Default rules: verdict, host, start of the path.
 RULES = (
@@ -73,7 +74,7 @@ def rule_stacks(rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", *, splits: int = 32
+    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", *, sweep_rows: int = 200_000
 ) -> DataFrame:
     """One row per page: id, url, ``host``, ``path``, the fitting ``rule`` and the ``verdict``.
 
@@ -81,8 +82,9 @@ def judge_urls(
     that no rule fits are allowed and have a null ``rule``; so are nulls and
     texts without ``://``, whose host and path are empty.  Repeated rows are
     judged alike and all returned; other columns of ``pages`` are not read.
-    A domain's look-ups are spread over ``splits`` sweeps, each with all rules
-    of the domain, so a domain with most of the pages is no single task.
+    A domain's look-ups are spread over sweeps of about ``sweep_rows`` each, all
+    with every rule of the domain, so a domain with most of the pages is no
+    single task.
     """
     labels = F.split("host", r"\.")
     urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).select(
@@ -91,24 +93,26 @@ def judge_urls(
     domains = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(F.reverse(labels), 1, n), "."), F.lit("."))
     )
-    looked_up = urls.select(
-        F.struct("id", "url", "host", "path").alias("page"),
-        F.explode(domains).alias("domain"),
-        F.col("path").alias("place"),
-        F.pmod(F.xxhash64("id", "url"), F.lit(splits)).cast("int").alias("split"),
+    page = F.struct("id", "url", "host", "path").alias("page")
+    looked_up = urls.select(page, F.explode(domains).alias("domain"), F.col("path").alias("place"))
+    stacks = rule_stacks(rules)
+    sizes = looked_up.select("domain").join(stacks.select("domain").distinct(), "domain").groupBy("domain").count()
+    sweeps = marked_small(stored(sizes.select("domain", F.ceil(F.col("count") / sweep_rows).cast("int").alias("sweeps"))))
+    starts = stacks.join(sweeps, "domain").select(
+        "domain", F.col("start").alias("place"), F.explode(F.sequence(F.lit(0), F.col("sweeps") - 1)).alias("sweep"), "stack"
     )
-    starts = rule_stacks(rules).select(
-        "domain", F.col("start").alias("place"), F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split"), "stack"
+    dealt = looked_up.join(sweeps, "domain").select(
+        "page", "domain", "place", F.pmod(F.xxhash64("page.id", "page.url"), F.col("sweeps")).cast("int").alias("sweep")
     )
-    sweep = Window.partitionBy("domain", "split").orderBy("place", F.col("page").isNotNull())
-    swept = looked_up.unionByName(starts, allowMissingColumns=True).withColumn(
-        "stack", F.last("stack", ignorenulls=True).over(sweep.rowsBetween(Window.unboundedPreceding, 0))
+    order = Window.partitionBy("domain", "sweep").orderBy("place", F.col("page").isNotNull())
+    swept = dealt.unionByName(starts, allowMissingColumns=True).withColumn(
+        "stack", F.last("stack", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
     top = F.get(F.filter("stack", lambda rule: F.startswith(F.col("place"), rule["start"])), F.lit(0))["says"]
-    found = swept.where(F.col("page").isNotNull()).select("page", top.alias("says"))
+    found = swept.where(F.col("page").isNotNull()).select("page", top.alias("says"), F.lit(0).alias("copy"))
+    found = found.where("says IS NOT NULL").unionByName(urls.select(page, F.lit(1).alias("copy")), allowMissingColumns=True)
     longest = F.max(F.when(F.col("says").isNotNull(), F.struct(F.length("says.rule"), F.col("says.rule"), F.col("says.verdict"))))
-    judged = found.groupBy("page").agg(longest.alias("best"), F.count(F.lit(1)).alias("n"))
-    copies = (F.col("n") / F.size(F.split("page.host", r"\."))).cast("int")
+    judged = found.groupBy("page").agg(longest.alias("best"), F.sum("copy").cast("int").alias("copies"))
     return judged.select(
         F.col("page.id").alias(id_col),
         F.col("page.url").alias(url_col),
@@ -116,7 +120,7 @@ def judge_urls(
         "page.path",
         F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit("allow")).alias("verdict"),
-        F.explode(F.array_repeat(F.lit(0), copies)).alias("copy"),
+        F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"),
     ).drop("copy")
 
 
