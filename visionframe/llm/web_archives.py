@@ -1,9 +1,10 @@
 """WARC archives without repeated payloads.
 
 Pages are written as gzip-compressed WARC files.  To deduplicate an archive,
-only the headers' payload digests are shuffled: of equal payloads the record
-with the smallest id stays a response, and the others become revisit records
-that refer to it.  The records are then written anew with fresh headers.
+the headers are shuffled by payload digest: of equal payloads the record with
+the smallest id stays a response, and the others become revisit records that
+refer to it.  The records are then joined to these findings and written anew
+with fresh headers.
 Files are written by Spark's text writer, so any store that Spark reaches will do.
 """
 
