@@ -95,8 +95,9 @@ def judge_urls(
     )
     page = F.struct("id", "url", "host", "path").alias("page")
     looked_up = urls.select(page, F.explode(domains).alias("domain"), F.col("path").alias("place"))
-    stacks = rule_stacks(rules)
-    sizes = looked_up.select("domain").join(stacks.select("domain").distinct(), "domain").groupBy("domain").count()
+    stacks = stored(rule_stacks(rules))
+    ruled = marked_small(stacks.select("domain").distinct())
+    sizes = looked_up.select("domain").join(ruled, "domain").groupBy("domain").count()
     sweeps = marked_small(stored(sizes.select("domain", F.ceil(F.col("count") / sweep_rows).cast("int").alias("sweeps"))))
     starts = stacks.join(sweeps, "domain").select(
         "domain", F.col("start").alias("place"), F.explode(F.sequence(F.lit(0), F.col("sweeps") - 1)).alias("sweep"), "stack"
