@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from visionframe.llm import suffix_dedup
 from visionframe.llm.suffix_dedup import drop_repeated_passages, repeated_passages, run_repeated_passages
 
@@ -60,6 +62,39 @@ def test_odd_and_edited_texts(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_common_passages_over_many_groups_and_turns(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "GROUP_MARKS", 40)
+    monkeypatch.setattr(suffix_dedup, "MOST_PARTS", 6)
+    rng = random.Random(6)
+
+    def letters(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    common, ends = letters(200), [letters(90) for _ in range(4)]
+    rows = [(i, letters(rng.randrange(60)) + common + rng.choice([*ends, letters(90)])) for i in range(150)]
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    assert told(repeated_passages(docs)) == expected(rows)
+
+
+def test_a_common_trigger_is_not_one_group():
+    docs = np.arange(1000)
+    triggers, phrases = np.full(1000, 77 << 40, np.uint64), np.random.default_rng(1).integers(0, 2**64, 1000, np.uint64)
+    cut = suffix_dedup._cut(0, *suffix_dedup._told(docs, triggers, phrases, False), 10, 0)
+    assert len(cut) == 10 and max(len(marks) // 8 for marks in cut["marks"].to_pylist()) < 200
+
+
+def test_text_ids(spark):
+    rng = random.Random(8)
+    base = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    rows = [("b", base, 1), ("a10", base[:120] + "!", 2), ("a9", base[50:], 3), (None, base, 4), ("c", None, 5)]
+    docs = spark.createDataFrame(rows, "name string, body string, number int")
+    found = repeated_passages(docs, "name", "body")
+    assert told(found) == expected([r[:2] for r in rows])
+    kept = drop_repeated_passages(docs, "name", "body")
+    assert kept.schema == docs.schema and {r["name"] for r in kept.collect()} == {"a10", "a9", None, "c"}
+
+
 def test_long_texts_are_parsed_in_slices(monkeypatch):
     text = bytes(random.Random(4).randbytes(3000))
     monkeypatch.setattr(suffix_dedup, "SLICE", 512)

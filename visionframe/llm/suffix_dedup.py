@@ -13,13 +13,18 @@ occurs, so suffixes are ordered in two steps:
    taken apart: the suffixes that start in them are ordered by their first
    ``length`` bytes, and equal neighbours are repeats.
 
-Orders are those of 64-bit and longer hashes, which put equal strings together
-as an alphabetical order does.  Tasks drop repeats within their own batch before
-the shuffle, so a phrase that very many documents share stays small.
+Orders are those of hashes of 94 bits, which put equal strings together as an
+alphabetical order does.  Tasks drop repeats within their own batch before the
+shuffle, so a phrase that very many documents share stays small.  A trigger that
+has several phrases in one batch, as at the end of a common passage, sends these
+apart by their own hashes and only tells the trigger's group that there are
+several.  The number of groups follows the amount of text; many groups are dealt
+out in several turns, so that the pieces sent stay large.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +32,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from visionframe.llm.rows import stored, table
 from visionframe.session import ship_package
@@ -34,6 +40,11 @@ from visionframe.session import ship_package
 LENGTH = 50  # bytes of a passage
 TRIGGER = 20  # bytes that the rolling hash covers
 SLICE = 1 << 20  # bytes of a long text that are parsed at once
+BATCH_MARKS = 2_000_000  # phrases or suffixes that a task compares before it sends them
+GROUP_MARKS = 1 << 18  # phrases or suffixes of a group, on average
+PHRASE_BYTES = 16  # from one phrase to the next, on average
+MOST_PARTS = 1024  # that a task deals out in one turn
+KNOWN, APART, TOGETHER, SEVERAL = range(4)  # repeat; compared by its own hash; by its trigger; sign of an open trigger
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(256).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -48,9 +59,9 @@ def _power(n: int) -> np.uint64:
 
 
 def parse(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Phrases of one slice: first and last suffix start, trigger and phrase hash; then all suffix hashes.
+    """Phrases of one slice: first and last suffix start, trigger and phrase hash; then two hashes of all suffixes.
 
-    ``data`` holds bytes; the suffix hash covers the first ``LENGTH`` of each suffix.
+    ``data`` holds bytes; the first suffix hash covers ``LENGTH`` bytes, the second the ``TRIGGER`` bytes at either end.
     """
     hashes, size = {1: BYTE_VALUES[data]}, 1
     while size < 32:
@@ -68,7 +79,8 @@ def parse(data: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], n) - 1
     phrases = suffixes[first] * _power(3) + suffixes[last] * _power(5) + (last - first).astype(np.uint64)
-    return first, last, triggers[at[first]], _mixed(phrases), suffixes
+    ends = triggers[:n] * _power(7) + triggers[LENGTH - TRIGGER :]
+    return first, last, triggers[at[first]], _mixed(phrases), suffixes, ends
 
 
 def slices(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -81,12 +93,27 @@ def label(trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return (phrase & ~np.uint64(0xFFFF)) | (trigger & np.uint64(0xFFFF))
 
 
-def _dealt(docs: np.ndarray, triggers: np.ndarray, phrases: np.ndarray, parts: int, suffixes: bool) -> pa.RecordBatch:
-    """One row per part of the trigger range with packed columns.
+def _cut(part: np.ndarray | int, docs: np.ndarray, top: np.ndarray, marks: np.ndarray, parts: int, turn: int) -> pa.RecordBatch:
+    """One row per part with packed columns; every ``turn`` cuts each part of the turn before into ``parts``."""
+    kind = top & 3
+    spread = np.where(kind == KNOWN, docs.view(np.uint64), np.where(kind == APART, marks, _trigger(top, marks)))
+    part = part * parts + (_mixed(_mixed(spread)) // np.uint64(parts**turn) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((docs, part))
+    filled, starts = np.unique(part[order], return_index=True)
+    columns = [[piece.tobytes() for piece in np.split(column[order], starts[1:])] for column in (docs, top, marks)]
+    return pa.RecordBatch.from_arrays([pa.array(filled), *[pa.array(c, pa.binary()) for c in columns]], ["part", "docs", "top", "marks"])
+
+
+def _trigger(top: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The 46 bits that are known of a trigger."""
+    return (top >> 2).astype(np.uint64) << np.uint64(16) | marks & np.uint64(0xFFFF)
+
+
+def _told(docs: np.ndarray, triggers: np.ndarray, phrases: np.ndarray, suffixes: bool) -> tuple[np.ndarray, ...]:
+    """What a task sends of its phrases or single suffixes: documents, ``top`` and marks.
 
     Of equal phrases only that of the smallest document is sent to be
-    compared; the others are known to be repeats and travel as such (``top`` 0).
-    Single suffixes need no trigger beside their own hash (``top`` 1).
+    compared; the others are known to be repeats and travel as such.
     """
     order = np.lexsort((docs, phrases))
     docs, triggers, phrases = docs[order], triggers[order], phrases[order]
@@ -95,42 +122,71 @@ def _dealt(docs: np.ndarray, triggers: np.ndarray, phrases: np.ndarray, parts: i
     known = docs > earliest
     keep = new | (known & (np.diff(docs, prepend=docs[:1] - 1) != 0))
     docs, triggers, phrases, known = docs[keep], triggers[keep], phrases[keep], known[keep]
-    marks = label(triggers, phrases)
-    part = (np.where(known, _mixed(docs.view(np.uint64)), triggers) >> np.uint64(16)) % np.uint64(parts)
-    top = np.where(known, 0, 1 if suffixes else (triggers >> np.uint64(32)) | np.uint64(2)).astype("<u4")
-    order = np.lexsort((docs, part))
-    ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-    cut = [order[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-    filled = [i for i, rows in enumerate(cut) if len(rows)]
-    columns = [[column[cut[i]].tobytes() for i in filled] for column in (docs, top, marks)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(filled, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], ["part", "docs", "top", "marks"]
+    top = (triggers >> np.uint64(32)).astype("<u4") & ~np.uint32(3)
+    if suffixes:
+        return docs, np.where(known, KNOWN, top | APART).astype("<u4"), phrases
+    own, at, n = np.unique(triggers[~known], return_inverse=True, return_counts=True)
+    kind = np.full(len(docs), KNOWN, "<u4")
+    kind[~known] = np.where(n[at] > 1, APART, TOGETHER)
+    own = own[n > 1]
+    signs = (own >> np.uint64(32)).astype("<u4") | np.uint32(SEVERAL)
+    return (
+        np.append(docs, np.full(len(own), np.iinfo(np.int64).max)),
+        np.append(np.where(known, 0, top) | kind, signs).astype("<u4"),
+        np.append(label(triggers, phrases), own & np.uint64(0xFFFF)),
     )
 
 
-DEALT = "part int, docs binary, top binary, marks binary"
+DEALT = "part long, docs binary, top binary, marks binary"
+
 
+def _numbers(group: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    kinds = {"docs": "<i8", "top": "<u4", "marks": "<u8"}
+    return [np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in kinds.items()]
 
-def _compared(group: pa.Table) -> pa.Table:
+
+def _compared(group: pa.Table, suffixes: bool) -> pa.Table:
     """``doc_id``, ``mark`` and whether the phrase is a repeat, else open: its trigger also has other phrases."""
-    docs, top, marks = (
-        np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (("docs", "<i8"), ("top", "<u4"), ("marks", "<u8"))
+    docs, top, marks = _numbers(group)
+    known = top & 3 == KNOWN
+    sent, (docs, top, marks) = (docs[known], marks[known]), (x[~known] for x in (docs, top, marks))
+    triggers = _trigger(top, marks)
+    order = np.lexsort((docs, marks, triggers))
+    docs, kind, marks, triggers = docs[order], top[order] & 3, marks[order], triggers[order]
+    new_trigger = np.diff(triggers, prepend=~triggers[:1]) != 0
+    new = new_trigger | (np.diff(marks, prepend=~marks[:1]) != 0)
+    earliest = docs[np.maximum.accumulate(np.where(new, np.arange(len(docs)), 0))]
+    repeat = (docs > earliest) & (kind != SEVERAL)
+    told = repeat
+    if not suffixes:
+        phrases = np.bincount(np.cumsum(new_trigger), new)[np.cumsum(new_trigger)]
+        told = repeat | ((kind == APART) | (phrases > 1)) & (kind != SEVERAL)
+    return pa.table(
+        {
+            "doc_id": np.append(sent[0], docs[told]),
+            "mark": np.append(sent[1], marks[told]).view(np.int64),
+            "repeat": np.append(np.ones(len(sent[0]), bool), repeat[told]),
+        }
     )
-    order = np.lexsort((docs, marks, top))
-    docs, top, marks = docs[order], top[order], marks[order]
-    new_top = np.diff(top.astype(np.int64), prepend=-1) != 0
-    new = new_top | (np.diff(marks, prepend=~marks[:1]) != 0)
-    places = np.arange(len(docs))
-    earliest = docs[np.maximum.accumulate(np.where(new, places, 0))]
-    repeat = (docs > earliest) | (top == 0)
-    kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_top))
-    open_ = ~repeat & (top != 1) & (np.repeat(kinds, np.diff(np.append(np.flatnonzero(new_top), len(docs)))) > 1)
-    told = repeat | open_
-    return pa.table({"doc_id": docs[told], "mark": marks[told].view(np.int64), "repeat": repeat[told]})
-
-
-def _by_document(dealt: DataFrame) -> DataFrame:
-    found = dealt.groupBy("part").applyInArrow(_compared, "doc_id long, mark long, repeat boolean")
+
+
+def _by_document(texts: DataFrame, marks_of, suffixes: bool, n_marks: int) -> DataFrame:
+    """Per document the marks of its repeats and of its open phrases; ``n_marks`` is about what all texts have."""
+    groups, turns = 1 + n_marks // GROUP_MARKS, 1
+    while MOST_PARTS**turns < groups:
+        turns += 1
+    parts = math.ceil(groups ** (1 / turns))
+
+    def dealt_anew(turn: int):
+        return lambda batches: _dealt_anew(batches, parts, turn)
+
+    def compared(group: pa.Table) -> pa.Table:
+        return _compared(group, suffixes)
+
+    dealt = texts.mapInArrow(lambda batches: _gathered(batches, parts, marks_of, suffixes), DEALT)
+    for turn in range(1, turns):
+        dealt = dealt.repartition("part").mapInArrow(dealt_anew(turn), DEALT)
+    found = dealt.groupBy("part").applyInArrow(compared, "doc_id long, mark long, repeat boolean")
     return found.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("repeat"), F.col("mark"))).alias("repeats"),
         F.collect_list(F.when(~F.col("repeat"), F.col("mark"))).alias("open"),
@@ -147,7 +203,7 @@ def _gathered(batches, parts: int, marks_of, suffixes: bool) -> Iterator[pa.Reco
     docs, triggers, phrases, n = [], [], [], 0
 
     def dealt() -> pa.RecordBatch:
-        return _dealt(np.concatenate(docs), np.concatenate(triggers), np.concatenate(phrases), parts, suffixes)
+        return _cut(0, *_told(*map(np.concatenate, (docs, triggers, phrases)), suffixes), parts, 0)
 
     for batch in batches:
         for i, text in enumerate(batch["text"]):
@@ -156,13 +212,33 @@ def _gathered(batches, parts: int, marks_of, suffixes: bool) -> Iterator[pa.Reco
                 triggers.append(trigger)
                 phrases.append(phrase)
                 n += len(phrase)
-        if n > 2_000_000:
+        if n > BATCH_MARKS:
             yield dealt()
             docs, triggers, phrases, n = [], [], [], 0
     if n:
         yield dealt()
 
 
+def _dealt_anew(batches: Iterator[pa.RecordBatch], parts: int, turn: int) -> Iterator[pa.RecordBatch]:
+    """Cut every part of the turn before into ``parts``, some million marks at a time."""
+    rows, n = [], 0
+
+    def dealt() -> pa.RecordBatch:
+        held = pa.Table.from_batches(rows)
+        sizes = [len(marks) // 8 for marks in held["marks"].to_pylist()]
+        return _cut(np.repeat(held["part"].to_numpy(), sizes), *_numbers(held), parts, turn)
+
+    for batch in batches:
+        for i in range(len(batch)):
+            rows.append(batch.slice(i, 1))
+            n += len(batch["marks"][i].as_py()) // 8
+            if n > BATCH_MARKS:
+                yield dealt()
+                rows, n = [], 0
+    if n:
+        yield dealt()
+
+
 def _packed_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(3).compress
     for batch in batches:
@@ -174,6 +250,17 @@ def _unpacked(data: bytes | None) -> bytes:
     return zstandard.decompress(data) if data else b""
 
 
+def _with_numbered_ids(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``repeated_passages`` of documents whose ids are no whole numbers: numbers in the order of the ids stand for them."""
+    ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct().sort("id")
+    numbers = stored(ids.select("id", F.monotonically_increasing_id().alias("number")))
+    others = [c for c in docs.columns if c not in (id_col, text_col)]
+    rest = F.struct(*[F.col(c) for c in others], F.lit(0).alias("_"))
+    rows = docs.select(rest.alias("rest"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = repeated_passages(rows.join(numbers, "id", "left"), "number", "text")
+    return found.select("rest.rest", F.col("rest.id").alias("doc_id"), "text", "kept", "spans")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document row with the byte spans that an earlier document has.
 
@@ -183,11 +270,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lies in ``LENGTH`` bytes that also start in a document with a smaller id;
     texts are judged as given, not as left over.  Rows with equal ids never
     remove from each other.  Rows without an id lose nothing and remove
-    nothing.  An empty table gives no rows.
+    nothing.  Ids of any type that can be sorted will do; they keep their type
+    unless they are whole numbers, which become long.  An empty table gives no
+    rows.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not isinstance(docs.schema[id_col].dataType, IntegralType):
+        return _with_numbered_ids(docs, id_col, text_col)
+    ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     others = [c for c in docs.columns if c not in (id_col, text_col)]
     full = docs.select(
@@ -198,15 +287,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def phrase_marks(batch, i, text):
         for _, data in slices(text or b""):
-            _, _, triggers, phrases, _ = parse(data)
+            _, _, triggers, phrases, *_ = parse(data)
             yield triggers, phrases
 
     def suffix_marks(batch, i, text):
         wanted = _marks(batch["open"], i)
         for _, data in slices(_unpacked(text)):
-            first, last, triggers, phrases, suffixes = parse(data)
+            first, last, triggers, phrases, suffixes, ends = parse(data)
             for a, b in zip(*(x[np.isin(label(triggers, phrases), wanted)] for x in (first, last)), strict=True):
-                yield suffixes[a : b + 1], suffixes[a : b + 1]
+                yield ends[a : b + 1], suffixes[a : b + 1]
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,11 +305,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 phrase_hits, suffix_hits = _marks(batch["repeats"], i), _marks(batch["suffixes"], i)
                 change = np.zeros(len(text) + 1, np.int64)
                 for at, data in slices(text) if len(phrase_hits) or len(suffix_hits) else ():
-                    first, last, triggers, phrases, suffixes = parse(data)
+                    first, last, triggers, phrases, suffixes, _ = parse(data)
                     hit = np.isin(label(triggers, phrases), phrase_hits)
                     np.add.at(change, at + first[hit], 1)
                     np.add.at(change, at + last[hit] + LENGTH, -1)
-                    single = np.flatnonzero(np.isin(label(suffixes, suffixes), suffix_hits))
+                    single = np.flatnonzero(np.isin(suffixes, suffix_hits))
                     np.add.at(change, at + single, 1)
                     np.add.at(change, at + single + LENGTH, -1)
                 gone = np.cumsum(change[:-1]) > 0
@@ -235,10 +324,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             )
 
     known = texts.where("doc_id IS NOT NULL")
-    phrases = stored(_by_document(known.mapInArrow(lambda batches: _gathered(batches, parts, phrase_marks, False), DEALT)))
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    phrases = stored(_by_document(known, phrase_marks, False, size // PHRASE_BYTES))
+    n_open = phrases.agg(F.sum(F.size("open"))).first()[0] or 0
     packed = known.mapInArrow(_packed_text, texts.schema)
     unsure = packed.join(phrases.where(F.size("open") > 0).select("doc_id", "open"), "doc_id")
-    suffixes = _by_document(unsure.mapInArrow(lambda batches: _gathered(batches, parts, suffix_marks, True), DEALT))
+    suffixes = _by_document(unsure, suffix_marks, True, n_open * PHRASE_BYTES)
     judged = (
         full.mapInArrow(_packed_text, full.schema)
         .join(phrases.where(F.size("repeats") > 0).select("doc_id", "repeats"), "doc_id", "left")
