@@ -67,7 +67,7 @@ def test_thresholds(spark, mid_dir, odd_dir):
     table = spark.createDataFrame(rows, "model string, top_prob double, correct boolean")
     assert {t: [tuple(r) for r in c.trust_thresholds(table, t).collect()] for t in (0.7, 0.75, 0.8)} == {
         0.7: [("a", 0.7)], 0.75: [("a", 0.7)], 0.8: [("a", 0.9)],
-    }
+    }
 
 
 def exact(one, other):

@@ -90,7 +90,7 @@ def test_first_reason_that_applies(spark):
     store = [
         ("a", "m", day[2], good), ("b", "m", day[0], good), ("c", "m", day[2], [*good[1:], float("inf")]), ("A", "m", day[2], good),
         ("e", "m", day[0], None), ("x", "other", day[2], good), ("d", "other", day[2], good),
-    ]
+    ]
     got = d.stale_features(
         spark.createDataFrame(images, "path string, modification_time timestamp"),
         spark.createDataFrame(store, "path string, model string, extracted_at timestamp, vector array<double>"),

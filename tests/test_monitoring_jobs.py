@@ -28,7 +28,7 @@ def test_label_that_all_heads_contradict(spark, tmp_path):
     spark.createDataFrame(heads, columns).coalesce(1).write.parquet(str(tmp_path / "model_heads.parquet"))
     cases = [
         ("wrong", "down", (1.0, 1.0)), ("right", "up", (1.0, 1.0)), ("unsure", "down", (1.0, 0.01)), ("split", "down", (1.0, -1.0)), ("single", "down", (1.0,)),
-    ]
+    ]
     rows = []
     for path, label, firsts in cases:
         for model, first in zip("ab", firsts):

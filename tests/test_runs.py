@@ -76,7 +76,7 @@ def test_fits_side_by_side(spark):
     fits = [
         Fit("good", T.TrainConfig(epochs=4, lr=0.02)), Fit("twin", T.TrainConfig(epochs=4, lr=0.02)), Fit("wild", T.TrainConfig(lr=1e308, grad_clip=0)),
         Fit("odd", T.TrainConfig(scheduler="linear")), Fit("none", T.TrainConfig(epochs=0)), Fit("fold", T.TrainConfig(epochs=1), 2),
-    ]
+    ]
     told = validate_heads(fit_heads(train, fits), val).collect()
     reasons = {r["fit"]: r["reason"] for r in told if r["reason"]}
     assert set(reasons) == {"wild", "odd", "none"} and "linear" in reasons["odd"] and "diverged" in reasons["wild"]

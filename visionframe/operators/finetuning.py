@@ -137,7 +137,7 @@ def _unpacked(layers) -> Arrays:
 def fit_both(
     spark: SparkSession, train: DataFrame, val: DataFrame, network: TrainableNetwork, labels: list[str],
     trainings: dict[str, T.TrainConfig], out_dir: str, start: Arrays | None = None,
-) -> tuple[list[tuple], list[tuple]]:
+) -> tuple[list[tuple], list[tuple]]:
     """Train the head alone (``head``) and every weight (``full``), each in its own task, and store the best epoch's weights.
 
     Gives the history rows of both trainings, and how far each layer moved relative to its start.

@@ -34,7 +34,7 @@ def run_calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame
         "accuracy": F.col("correct").cast("double"),
         "loss_before": V.cross_entropy("logits", "label_idx"), "loss_after": V.cross_entropy("cooled", "label_idx"),
         "confidence_before": F.array_max(V.softmax("logits")), "confidence_after": F.array_max(V.softmax("cooled")),
-    }
+    }
     rows = scored.join(F.broadcast(temperatures), "model").withColumn("cooled", cooled)
     sums = rows.groupBy("model").agg(
         F.count(F.when(~test, 1)).alias("n_val"),
@@ -44,7 +44,7 @@ def run_calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame
     return temperatures.join(sums, "model", "left").select(
         "model", "temperature", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_val", "n_test")],
         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in means],
-    )
+    )
 
 
 def run_confidence_thresholds(spark: SparkSession, data_dir: str, target: float = 0.95) -> DataFrame:
@@ -73,7 +73,7 @@ def run_confidence_thresholds(spark: SparkSession, data_dir: str, target: float
         count("val").alias("n_val"), count("val", F.col("accepted")).alias("val_accepted"),
         count("test").alias("n_test"), count("test", F.col("accepted")).alias("test_accepted"),
         *[right.alias(f"right_{name}") for name, right in test_right.items()],
-    )
+    )
     counts = ("n_val", "val_accepted", "n_test", "test_accepted")
     return thresholds.join(sums, "model", "left").select(
         "model", "threshold", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
@@ -81,7 +81,7 @@ def run_confidence_thresholds(spark: SparkSession, data_dir: str, target: float
             F.coalesce(F.try_divide(f"right_{of}", of), F.lit(0.0)).alias(name)
             for name, of in (("accuracy", "n_test"), ("accepted_accuracy", "test_accepted"))
         ],
-    )
+    )
 
 
 CONFIDENCE_THRESHOLDS_SQL = f"""

@@ -98,7 +98,7 @@ def release_pictures(files: DataFrame, fraction: float = 0.1, seed: int = 42) ->
     pictures = good.groupBy("picture").agg(
         F.count("*").alias("n_files"), (F.min("label") != F.max("label")).alias("conflict"), F.min("label").alias("label"),
         F.coalesce(first["val"], first["train"]).alias("path"), first["val"].isNotNull().alias("tests"),
-    ).checkpoint(eager=True)
+    ).checkpoint(eager=True)
     kept = pictures.where("NOT conflict").select("path", "label", "n_files", "tests")
     test = kept.where("tests").withColumn("split", F.lit("test"))
     train = kept.where("NOT tests")
@@ -177,7 +177,7 @@ def refresh_features(
             new = told.select(
                 "path", F.lit(model).alias("model"), after.alias("extracted_at"), F.xxhash64("path").alias("sample_id"),
                 V.to_double_array("features").alias("vector"), F.lit(False).alias("gone"),
-            )
+            )
             merge_into(spark, store, new, STORE_KEYS, order_cols=["extracted_at", "sample_id"])
     if out_dir is not None:
         stale_features(images, _current(spark, store), tuple(networks)).select(*STORE_KEYS).write.json(f"{out_dir}/not_decodable")

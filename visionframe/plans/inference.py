@@ -50,7 +50,7 @@ def fit_image_head(spark: SparkSession, files: DataFrame, out_dir: str) -> str:
     features = image_features(labelled, keep=["folder", "label"]).select(
         F.xxhash64("path").alias("sample_id"), "path", F.lit(BACKBONE).alias("model"), split.alias("split"), "label",
         "features", F.lit(None).cast("array<array<float>>").alias("tokens"),
-    )
+    )
     fit_and_test(spark, TrainingData(features, BACKBONE), BACKBONE, HEAD_TRAINING, out_dir, f"head-{BACKBONE}")
     return f"{out_dir}/head"
 
@@ -70,7 +70,7 @@ def predict_files(spark: SparkSession, files: DataFrame, head_dir: str, backbone
     samples = image_features(files).select(
         F.xxhash64("path").alias("sample_id"), "path", F.lit(backbone).alias("model"), F.lit(None).cast("string").alias("label"),
         F.col("features").cast("array<double>").alias("vector"), F.lit(True).alias("valid"),
-    )
+    )
     scored = score_ops.linear_head_scores(samples, score_ops.pack_heads(heads), normalize=normalised)
     return score_ops.top_k_records(score_ops.with_outcomes(scored), k).select(
         F.col("path").alias("image"),

@@ -36,7 +36,7 @@ def write_state(spark: SparkSession, folder: str, state: FitState, model: str, l
         state.best_epoch, float(state.best_val_acc), state.since_best,
         state.params.flatten().tolist(), state.params.step, state.best.flatten().tolist(), state.best.step,
         [tuple(record[name] for name in HISTORY) for record in state.history],
-    )
+    )
     spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/epoch={state.epoch}")
 
 
@@ -58,4 +58,4 @@ def read_state(spark: SparkSession, folder: str, model: str, labels: list[str],
     return FitState(
         head(row["params"], row["step"]), head(row["best"], row["best_step"]),
         row["epoch"], row["best_epoch"], row["best_val_acc"], row["since_best"], history,
-    )
+    )
