@@ -55,7 +55,7 @@ def test_odd_documents_and_several_blocks(spark):
     texts = [
         None, "", "...", f"Before: {passage.upper()}, after and more words to keep here, that is the rest of it.", passage,
         "short ITEM é", "short item e", "lonely words", "ten " * 5000 + passage, "again", passage[:30] + passage[30:-14],
-    ]
+    ]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, n_words int")
     bench = spark.createDataFrame(items, "item_id long, text string")
     windows = windows_of(items)

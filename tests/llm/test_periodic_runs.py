@@ -43,7 +43,7 @@ def test_odd_documents(spark):
     texts = [
         None, "", " \n ", "one", "la " * 11, "la " * 12, "a b c " * 5 + "a b", "x y " * 6 + "x x y " * 6, "é\x0bü\t" * 7,
         " ".join(str(i) for i in range(3000)) + " go on" * 4000, "a b c " * 5 + "a b", "\x00 \x00 " * 8, "a b " * 13,
-    ]
+    ]
     docs = spark.createDataFrame([(f"d{i}", t, 1) for i, t in enumerate([*texts, "one"])], "name string, text string, runs int")
     got = {r["name"]: r for r in collapse_runs(docs, "name").collect()}
     assert len(got) == len(texts) + 1

@@ -31,7 +31,7 @@ def test_odd_texts(spark):
         None, "", " \n\t ", "one", "a b c d e", "a b c d e f a b c d e", "a " * 200, "x\ny\nx\n\n \nx", "é ü   ß|#",
         "the same five words here and the same five words here again and again", "\x0b\x0c\x1c\x00 z",
         " ".join(str(i % 977) for i in range(30000)), "w" * 100000, "a b c d e a b c d e a b c d e",
-    ]
+    ]
     docs = spark.createDataFrame([(i, t, "en", "x") for i, t in enumerate(texts)], "doc_id long, text string, lang string, kept string")
     for row in judge_quality(docs).collect():
         assert tuple(row[c] for c in COUNTS) == expected(texts[row["row"]["doc_id"]]), row["row"]["doc_id"]

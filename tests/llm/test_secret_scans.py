@@ -24,7 +24,7 @@ def expected(text):
     plain = [
         (r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
         ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16),
-    ]
+    ]
     for place, (pattern, group, least) in enumerate(plain):
         found += [(m.start(), place, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
     return [(BASE_KINDS[place], start, end) for start, place, end in sorted(found)]
@@ -34,7 +34,7 @@ def test_odd_texts(spark, ledger):
     texts = [
         None, "", "nothing", f'tóken token = "{TOKEN}" end', f"API_KEY:{TOKEN[:11]} apikey='{TOKEN[:12]}'", "AKIA" + "Q" * 14, "AKIA" + "Q" * 13,
         f"toKen: password: {TOKEN}", f"toKen = {TOKEN}", f"ü😀 {TOKEN} {TOKEN}", TOKEN[:15], "a" * 300000, f"secret=password={TOKEN}",
-    ]
+    ]
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[3])]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, blob string")
     got = Counter((r["doc_id"], tuple(map(tuple, r["spans"]))) for r in find_secrets(docs, ledger).collect())

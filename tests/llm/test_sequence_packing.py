@@ -57,7 +57,7 @@ def test_odd_texts(spark, monkeypatch):
     texts = [
         None, "", " ", "  two  spaces ", "line \n line\n  x", "it's <|endoftext|> 's a b  c\x1c d", "é ü ß 漢字 🙂 😀",
         "a" * 20000, "word " * 9000, "x\ty z\r\n", " lead", "123 4567 !?! ...", "the 'quoted' words",
-    ]
+    ]
     docs = spark.createDataFrame([(i, t, "e") for i, t in enumerate(texts)], "doc_id long, text string, start string")
     packed = packing.pack_documents(docs).selectExpr("*", "crc32(ids) AS ids_crc32")
     check(packed.collect(), dict(enumerate(texts)))

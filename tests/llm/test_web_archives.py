@@ -29,7 +29,7 @@ def test_odd_pages_round_trip(spark, tmp_path):
         (5, "http://a.net/x y\r\nInjected: 1", long), (3, None, long), (4, "u", long), (9, "u", "short"), (8, "u", "short"),
         (1, "u", ""), (2, "u", "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" + "b" * 100), (3, None, long), (None, "u", long),
         (7, "u", "z" * 300000 + "\r\n\r\n"),
-    ]
+    ]
     df = spark.createDataFrame(pages, "page_id long, url string, payload string").selectExpr(
         "*", "sha2(payload, 256) AS digest", "CAST(NULL AS LONG) AS refers_to"
     )

@@ -23,7 +23,7 @@ from visionframe.session import ship_package
 FEATURES = (
     "log_bytes", "capitals", "digits", "spaces", "line_breaks", "sentence_marks", "symbols", "bars", "exclamations",
     "non_ascii", "mean_word", "long_words", "distinct_words", "distinct_lines", "distinct_pairs",
-)
+)
 COARSE = 8  # bins per axis of a pair
 
 
@@ -43,7 +43,7 @@ def text_features(text: bytes) -> list[float]:
         share(b".,;:?"), share(b"#*$%&<>@{}[]=+~^\\"), share(b"|"), share(b"!"), float(counts[128:].sum() / n),
         float(lengths.mean()), float((lengths > 20).mean()), len(set(words)) / max(1, len(words)),
         len(set(lines)) / max(1, len(lines)), len(set(zip(words, words[1:], strict=False))) / max(1, len(words) - 1),
-    ]
+    ]
 
 
 def shallow_tree(gradient: np.ndarray, weight: np.ndarray, leaves: int, smoothing: float = 1.0) -> np.ndarray:

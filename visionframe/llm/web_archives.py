@@ -87,7 +87,7 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     schema = pa.schema(
         [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
          ("digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.string())]
-    )
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +101,7 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                     rows.append(
                         (page(fields["warc-record-id"]), fields.get("warc-target-uri"), kind,
                          page(fields.get("warc-refers-to")), digest, len(payload), payload.decode() if payloads else None)
-                    )
+                    )
                     size += len(payload) + 200
                     if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
