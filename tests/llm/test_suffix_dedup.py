@@ -36,7 +36,7 @@ def told(found):
         (r["doc_id"], len(r["text"] or b""), len(r["text"] or b"") - len(r["kept"]), len(r["spans"]),
          hashlib.sha256(r["kept"]).hexdigest())
         for r in found.collect()
-    )
+    )
 
 
 def test_odd_and_edited_texts(spark):
@@ -99,7 +99,7 @@ def test_long_texts_are_parsed_in_slices(monkeypatch):
     text = bytes(random.Random(4).randbytes(3000))
     monkeypatch.setattr(suffix_dedup, "SLICE", 512)
     starts = [at + s for at, data in suffix_dedup.slices(text) for a, b, *_ in [suffix_dedup.parse(data)]
-              for i, j in zip(a, b, strict=True) for s in range(i, j + 1)]
+              for i, j in zip(a, b, strict=True) for s in range(i, j + 1)]
     assert starts == list(range(len(text) - 49))
 
 

@@ -13,9 +13,11 @@ occurs, so suffixes are ordered in two steps:
    taken apart: the suffixes that start in them are ordered by their first
    ``length`` bytes, and equal neighbours are repeats.
 
-Orders are those of hashes of 94 bits, which put equal strings together as an
-alphabetical order does.  Tasks drop repeats within their own batch before the
-shuffle, so a phrase that very many documents share stays small.  A trigger that
+Orders are those of hashes, of 94 bits for phrases and 64 for single suffixes,
+which put equal strings together as an alphabetical order does.  Among ten
+billion suffixes that phrases leave open, about three pairs of different ones
+can be expected to share a hash.  Tasks drop repeats within their own batch
+before the shuffle, so a phrase that very many documents share stays small.  A trigger that
 has several phrases in one batch, as at the end of a common passage, sends these
 apart by their own hashes and only tells the trigger's group that there are
 several.  The number of groups follows the amount of text; many groups are dealt
@@ -40,7 +42,7 @@ from visionframe.session import ship_package
 LENGTH = 50  # bytes of a passage
 TRIGGER = 20  # bytes that the rolling hash covers
 SLICE = 1 << 20  # bytes of a long text that are parsed at once
-BATCH_MARKS = 2_000_000  # phrases or suffixes that a task compares before it sends them
+BATCH_MARKS = 250_000  # phrases or suffixes that a task compares before it sends them
 GROUP_MARKS = 1 << 18  # phrases or suffixes of a group, on average
 PHRASE_BYTES = 16  # from one phrase to the next, on average
 MOST_PARTS = 1024  # that a task deals out in one turn
@@ -59,9 +61,9 @@ def _power(n: int) -> np.uint64:
 
 
 def parse(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Phrases of one slice: first and last suffix start, trigger and phrase hash; then two hashes of all suffixes.
+    """Phrases of one slice: first and last suffix start, trigger and phrase hash; then all suffix hashes.
 
-    ``data`` holds bytes; the first suffix hash covers ``LENGTH`` bytes, the second the ``TRIGGER`` bytes at either end.
+    ``data`` holds bytes; the suffix hash covers the first ``LENGTH`` of each suffix.
     """
     hashes, size = {1: BYTE_VALUES[data]}, 1
     while size < 32:
@@ -79,8 +81,7 @@ def parse(data: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], n) - 1
     phrases = suffixes[first] * _power(3) + suffixes[last] * _power(5) + (last - first).astype(np.uint64)
-    ends = triggers[:n] * _power(7) + triggers[LENGTH - TRIGGER :]
-    return first, last, triggers[at[first]], _mixed(phrases), suffixes, ends
+    return first, last, triggers[at[first]], _mixed(phrases), suffixes
 
 
 def slices(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -100,7 +101,9 @@ def _cut(part: np.ndarray | int, docs: np.ndarray, top: np.ndarray, marks: np.nd
     part = part * parts + (_mixed(_mixed(spread)) // np.uint64(parts**turn) % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((docs, part))
     filled, starts = np.unique(part[order], return_index=True)
-    columns = [[piece.tobytes() for piece in np.split(column[order], starts[1:])] for column in (docs, top, marks)]
+    docs, top, marks = (np.split(column[order], starts[1:]) for column in (docs, top, marks))
+    pack = zstandard.ZstdCompressor(1).compress
+    columns = [[pack(np.diff(x, prepend=0).tobytes()) for x in docs], *[[x.tobytes() for x in c] for c in (top, marks)]]
     return pa.RecordBatch.from_arrays([pa.array(filled), *[pa.array(c, pa.binary()) for c in columns]], ["part", "docs", "top", "marks"])
 
 
@@ -122,13 +125,15 @@ def _told(docs: np.ndarray, triggers: np.ndarray, phrases: np.ndarray, suffixes:
     known = docs > earliest
     keep = new | (known & (np.diff(docs, prepend=docs[:1] - 1) != 0))
     docs, triggers, phrases, known = docs[keep], triggers[keep], phrases[keep], known[keep]
-    top = (triggers >> np.uint64(32)).astype("<u4") & ~np.uint32(3)
     if suffixes:
-        return docs, np.where(known, KNOWN, top | APART).astype("<u4"), phrases
-    own, at, n = np.unique(triggers[~known], return_inverse=True, return_counts=True)
-    kind = np.full(len(docs), KNOWN, "<u4")
-    kind[~known] = np.where(n[at] > 1, APART, TOGETHER)
-    own = own[n > 1]
+        return docs, np.where(known, KNOWN, APART).astype("<u4"), phrases
+    top = (triggers >> np.uint64(32)).astype("<u4") & ~np.uint32(3)
+    kind = np.where(known, KNOWN, TOGETHER).astype("<u4")
+    order = np.flatnonzero(~known)
+    order = order[np.argsort(triggers[order])]
+    same = np.flatnonzero(np.diff(triggers[order]) == 0)
+    kind[order[same]] = kind[order[same + 1]] = APART
+    own = np.unique(triggers[order[same]])
     signs = (own >> np.uint64(32)).astype("<u4") | np.uint32(SEVERAL)
     return (
         np.append(docs, np.full(len(own), np.iinfo(np.int64).max)),
@@ -141,8 +146,9 @@ DEALT = "part long, docs binary, top binary, marks binary"
 
 
 def _numbers(group: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    kinds = {"docs": "<i8", "top": "<u4", "marks": "<u8"}
-    return [np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in kinds.items()]
+    unpack = zstandard.ZstdDecompressor().decompress
+    docs = np.concatenate([np.cumsum(np.frombuffer(unpack(x), "<i8")) for x in group["docs"].to_pylist()])
+    return [docs, *[np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (("top", "<u4"), ("marks", "<u8"))]]
 
 
 def _compared(group: pa.Table, suffixes: bool) -> pa.Table:
@@ -199,7 +205,7 @@ def _marks(column: pa.Array, i: int) -> np.ndarray:
 
 
 def _gathered(batches, parts: int, marks_of, suffixes: bool) -> Iterator[pa.RecordBatch]:
-    """Deal out what ``marks_of(batch, i, text)`` yields as (trigger, phrase) arrays, some million at a time."""
+    """Deal out what ``marks_of(batch, i, text)`` yields as (trigger, phrase) arrays, ``BATCH_MARKS`` at a time."""
     docs, triggers, phrases, n = [], [], [], 0
 
     def dealt() -> pa.RecordBatch:
@@ -220,7 +226,7 @@ def _gathered(batches, parts: int, marks_of, suffixes: bool) -> Iterator[pa.Reco
 
 
 def _dealt_anew(batches: Iterator[pa.RecordBatch], parts: int, turn: int) -> Iterator[pa.RecordBatch]:
-    """Cut every part of the turn before into ``parts``, some million marks at a time."""
+    """Cut every part of the turn before into ``parts``, ``BATCH_MARKS`` at a time."""
     rows, n = [], 0
 
     def dealt() -> pa.RecordBatch:
@@ -287,15 +293,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def phrase_marks(batch, i, text):
         for _, data in slices(text or b""):
-            _, _, triggers, phrases, *_ = parse(data)
+            _, _, triggers, phrases, _ = parse(data)
             yield triggers, phrases
 
     def suffix_marks(batch, i, text):
         wanted = _marks(batch["open"], i)
         for _, data in slices(_unpacked(text)):
-            first, last, triggers, phrases, suffixes, ends = parse(data)
+            first, last, triggers, phrases, suffixes = parse(data)
             for a, b in zip(*(x[np.isin(label(triggers, phrases), wanted)] for x in (first, last)), strict=True):
-                yield ends[a : b + 1], suffixes[a : b + 1]
+                yield suffixes[a : b + 1], suffixes[a : b + 1]
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,7 +311,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 phrase_hits, suffix_hits = _marks(batch["repeats"], i), _marks(batch["suffixes"], i)
                 change = np.zeros(len(text) + 1, np.int64)
                 for at, data in slices(text) if len(phrase_hits) or len(suffix_hits) else ():
-                    first, last, triggers, phrases, suffixes, _ = parse(data)
+                    first, last, triggers, phrases, suffixes = parse(data)
                     hit = np.isin(label(triggers, phrases), phrase_hits)
                     np.add.at(change, at + first[hit], 1)
                     np.add.at(change, at + last[hit] + LENGTH, -1)
@@ -321,7 +327,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 [batch["rest"], batch["doc_id"], pa.array(whole, pa.binary()), pa.array(kept, pa.binary()),
                  pa.array(spans, pa.list_(pa.list_(pa.int64())))],
                 ["rest", "doc_id", "text", "kept", "spans"],
-            )
+            )
 
     known = texts.where("doc_id IS NOT NULL")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
