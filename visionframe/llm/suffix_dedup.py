@@ -298,7 +298,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def suffix_marks(batch, i, text):
         wanted = _marks(batch["open"], i)
-        for _, data in slices(_unpacked(text)):
+        for _, data in slices(_unpacked(text)) if len(wanted) else ():
             first, last, triggers, phrases, suffixes = parse(data)
             for a, b in zip(*(x[np.isin(label(triggers, phrases), wanted)] for x in (first, last)), strict=True):
                 yield suffixes[a : b + 1], suffixes[a : b + 1]
@@ -333,12 +333,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     phrases = stored(_by_document(known, phrase_marks, False, size // PHRASE_BYTES))
     n_open = phrases.agg(F.sum(F.size("open"))).first()[0] or 0
-    packed = known.mapInArrow(_packed_text, texts.schema)
-    unsure = packed.join(phrases.where(F.size("open") > 0).select("doc_id", "open"), "doc_id")
+    # Both joins below keep all rows and columns of the packed texts, so that Spark shuffles these once.
+    packed = full.mapInArrow(_packed_text, full.schema)
+    unsure = packed.join(phrases.where(F.size("open") > 0).select("doc_id", "open"), "doc_id", "left")
     suffixes = _by_document(unsure, suffix_marks, True, n_open * PHRASE_BYTES)
     judged = (
-        full.mapInArrow(_packed_text, full.schema)
-        .join(phrases.where(F.size("repeats") > 0).select("doc_id", "repeats"), "doc_id", "left")
+        packed.join(phrases.where(F.size("repeats") > 0).select("doc_id", "repeats"), "doc_id", "left")
         .join(suffixes.select("doc_id", F.col("repeats").alias("suffixes")), "doc_id", "left")
     )
     return judged.mapInArrow(
