@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +85,19 @@ def test_head_of_another_backbone_is_refused(spark, small_dir, tmp_path):
     save_model_tables(heads, str(tmp_path / "head"))
     with pytest.raises(inf.HeadError, match="cnn_small"):
         inf.predict_files(spark, read_table(spark, small_dir, "image_files"), str(tmp_path / "head"))
+
+
+def _pictures(spark, n):
+    """BMP files of 2 x 2 pixels in one colour, made up for the test, in an image tree with two classes."""
+    head = b"BM" + struct.pack("<IHHI", 70, 0, 0, 54) + struct.pack("<IiiHHIIiiII", 40, 2, 2, 1, 24, 0, 0, 0, 0, 0, 0)
+    rows = [
+        (f"{inf.TREE}{'val' if i % 5 == 0 else 'train'}/{'ab'[i % 2]}/{i}.bmp", head + bytes([200 * (i % 2) + i % 50] * 6 + [0, 0]) * 2)
+        for i in range(n)
+    ]
+    return spark.createDataFrame(rows, "path string, content binary")
+
+
+def test_tensors_stay_in_the_task_that_makes_them(spark):
+    features = inf.image_features(_pictures(spark, 3))
+    assert "tensor" not in features._jdf.queryExecution().executedPlan().toString()
+    assert [len(r["features"]) for r in features.collect()] == [32] * 3
