@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import uuid
 
 import numpy as np
 import pytest
@@ -101,3 +102,21 @@ def test_tensors_stay_in_the_task_that_makes_them(spark):
     features = inf.image_features(_pictures(spark, 3))
     assert "tensor" not in features._jdf.queryExecution().executedPlan().toString()
     assert [len(r["features"]) for r in features.collect()] == [32] * 3
+
+
+def test_a_head_is_fitted_on_one_export_of_the_images(spark, tmp_path, monkeypatch):
+    (tmp_path / "seen").mkdir()
+
+    def counting():
+        predict = pooled_statistics_backbone()
+
+        def told(batch):
+            (tmp_path / "seen" / uuid.uuid4().hex).write_text(str(len(batch)))
+            return predict(batch)
+
+        return told
+
+    export = inf.image_features
+    monkeypatch.setattr(inf, "image_features", lambda files, keep: export(files, counting, keep))
+    inf.fit_image_head(spark, _pictures(spark, 60), str(tmp_path / "out"))
+    assert sum(int(f.read_text()) for f in (tmp_path / "seen").iterdir()) == 60
