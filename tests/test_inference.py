@@ -6,11 +6,12 @@ import struct
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from visionframe.operators.inference import apply_model, pooled_statistics_backbone
-from visionframe.operators.near_duplicates import hash_groups, near_pairs
+from visionframe.operators.near_duplicates import hash_groups, hash_images, near_pairs
 from visionframe.plans import inference as inf
 from visionframe.sources.model_tables import save_model_tables
 from visionframe.sources.tables import read_table
@@ -120,3 +121,18 @@ def test_a_head_is_fitted_on_one_export_of_the_images(spark, tmp_path, monkeypat
     monkeypatch.setattr(inf, "image_features", lambda files, keep: export(files, counting, keep))
     inf.fit_image_head(spark, _pictures(spark, 60), str(tmp_path / "out"))
     assert sum(int(f.read_text()) for f in (tmp_path / "seen").iterdir()) == 60
+
+
+def test_hashing_holds_few_images_at_once(spark):
+    class Images:
+        sparkSession = spark
+
+        def select(self, *_columns):
+            return self
+
+        def mapInArrow(self, run, _schema):
+            return run
+
+    batch = pa.RecordBatch.from_pylist([{"path": str(i), "height": 2, "width": 2, "data": bytes(12)} for i in range(1000)])
+    sizes = [told.num_rows for told in hash_images(Images(), [])(iter([batch]))]
+    assert sum(sizes) == 1000 and max(sizes) <= 64

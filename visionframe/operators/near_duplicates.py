@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visionframe.functions import imaging
+from visionframe.operators.images import ROWS_PER_BATCH
 from visionframe.session import ship_package
 
 
@@ -46,12 +47,12 @@ def hash_images(images: DataFrame, keep: list[str]) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            rows = batch.to_pylist()
-            out = []
-            for r in rows:
-                img = np.frombuffer(r["data"], dtype=np.uint8).reshape(r["height"], r["width"], 3)
-                out.append({"path": r["path"], **{c: r[c] for c in keep}, "dhash": difference_hash(img)})
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+            for at in range(0, batch.num_rows, ROWS_PER_BATCH):
+                out = []
+                for r in batch.slice(at, ROWS_PER_BATCH).to_pylist():
+                    img = np.frombuffer(r["data"], dtype=np.uint8).reshape(r["height"], r["width"], 3)
+                    out.append({"path": r["path"], **{c: r[c] for c in keep}, "dhash": difference_hash(img)})
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return src.mapInArrow(run, ddl)
 
