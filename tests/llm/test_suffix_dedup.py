@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -77,6 +79,31 @@ def test_common_passages_over_many_groups_and_turns(spark, monkeypatch):
     assert told(repeated_passages(docs)) == expected(rows)
 
 
+def test_marks_of_10_gb_are_shuffled_once():
+    assert suffix_dedup._turns(10 * 10**9 // suffix_dedup.PHRASE_BYTES)[0] == 1
+
+
+def test_shuffles_of_phrases_are_dropped_once_stored(spark, monkeypatch):
+    def shuffled():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in re.findall(r"shuffle_\d+", blocks.mkString(" "))}
+
+    def watched(df):
+        before = shuffled()
+        kept = stored(df)
+        written.update(shuffled() - before)
+        return kept
+
+    stored, written = suffix_dedup.stored, set()
+    monkeypatch.setattr(suffix_dedup, "stored", watched)
+    found = repeated_passages(spark.createDataFrame([(i, f"{i % 3} of a text " * 9) for i in range(20)], "doc_id long, text string"))
+    ends = time.time() + 20
+    while written & shuffled() and time.time() < ends:  # Spark deletes them in the background
+        time.sleep(0.1)
+    assert written and not written & shuffled()
+    assert found.count() == 20
+
+
 def test_a_common_trigger_is_not_one_group():
     docs = np.arange(1000)
     triggers, phrases = np.full(1000, 77 << 40, np.uint64), np.random.default_rng(1).integers(0, 2**64, 1000, np.uint64)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def drop_unused_shuffles(spark: SparkSession) -> None:
+    """Free the disk of shuffles whose results are stored.
+
+    Spark deletes shuffle files once the driver's JVM has collected the plan that wrote them.
+    A driver with little to do may not collect for half an hour, so a long job asks for it.
+    """
+    gc.collect()
+    time.sleep(1.5)  # PySpark tells the JVM once a second which plans it has let go
+    spark.sparkContext._jvm.System.gc()
+
+
 def row_key(id_col: str, text_col: str):
     """A 64-bit key of a document row, the same wherever it is computed; equal rows share it."""
     return F.xxhash64(F.col(id_col), F.col(text_col), F.col(text_col).isNull())

@@ -20,8 +20,8 @@ can be expected to share a hash.  Tasks drop repeats within their own batch
 before the shuffle, so a phrase that very many documents share stays small.  A trigger that
 has several phrases in one batch, as at the end of a common passage, sends these
 apart by their own hashes and only tells the trigger's group that there are
-several.  The number of groups follows the amount of text; many groups are dealt
-out in several turns, so that the pieces sent stay large.
+several.  The number of groups follows the amount of text; beyond about 16 GB of
+text, groups are dealt out in several turns, so that the pieces sent stay large.
 """
 
 from __future__ import annotations
@@ -36,16 +36,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from visionframe.llm.rows import stored, table
+from visionframe.llm.rows import drop_unused_shuffles, stored, table
 from visionframe.session import ship_package
 
 LENGTH = 50  # bytes of a passage
 TRIGGER = 20  # bytes that the rolling hash covers
 SLICE = 1 << 20  # bytes of a long text that are parsed at once
+TEXTS_AT_ONCE = 500  # that a task unpacks
 BATCH_MARKS = 250_000  # phrases or suffixes that a task compares before it sends them
 GROUP_MARKS = 1 << 18  # phrases or suffixes of a group, on average
 PHRASE_BYTES = 16  # from one phrase to the next, on average
-MOST_PARTS = 1024  # that a task deals out in one turn
+MOST_PARTS = 4096  # that a task deals out in one turn, as every turn shuffles all marks again
 KNOWN, APART, TOGETHER, SEVERAL = range(4)  # repeat; compared by its own hash; by its trigger; sign of an open trigger
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(256).integers(0, 2**64, 256, dtype=np.uint64)
@@ -176,12 +177,17 @@ def _compared(group: pa.Table, suffixes: bool) -> pa.Table:
     )
 
 
-def _by_document(texts: DataFrame, marks_of, suffixes: bool, n_marks: int) -> DataFrame:
-    """Per document the marks of its repeats and of its open phrases; ``n_marks`` is about what all texts have."""
+def _turns(n_marks: int) -> tuple[int, int]:
+    """In how many turns ``n_marks`` are dealt out to their groups, and to how many parts in each."""
     groups, turns = 1 + n_marks // GROUP_MARKS, 1
     while MOST_PARTS**turns < groups:
         turns += 1
-    parts = math.ceil(groups ** (1 / turns))
+    return turns, math.ceil(groups ** (1 / turns))
+
+
+def _by_document(texts: DataFrame, marks_of, suffixes: bool, n_marks: int) -> DataFrame:
+    """Per document the marks of its repeats and of its open phrases; ``n_marks`` is about what all texts have."""
+    turns, parts = _turns(n_marks)
 
     def dealt_anew(turn: int):
         return lambda batches: _dealt_anew(batches, parts, turn)
@@ -245,9 +251,16 @@ def _dealt_anew(batches: Iterator[pa.RecordBatch], parts: int, turn: int) -> Ite
         yield dealt()
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, as a task holds all texts of a batch at once."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _packed_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(3).compress
-    for batch in batches:
+    for batch in _few_rows(batches):
         texts = pa.array([None if t is None else pack(t) for t in batch["text"].to_pylist()], pa.binary())
         yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
@@ -304,7 +317,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield suffixes[a : b + 1], suffixes[a : b + 1]
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             kept, spans, whole = [], [], []
             for i, packed in enumerate(batch["text"].to_pylist()):
                 text = _unpacked(packed)
@@ -333,6 +346,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     phrases = stored(_by_document(known, phrase_marks, False, size // PHRASE_BYTES))
     n_open = phrases.agg(F.sum(F.size("open"))).first()[0] or 0
+    drop_unused_shuffles(docs.sparkSession)
     # Both joins below keep all rows and columns of the packed texts, so that Spark shuffles these once.
     packed = full.mapInArrow(_packed_text, full.schema)
     unsure = packed.join(phrases.where(F.size("open") > 0).select("doc_id", "open"), "doc_id", "left")
