@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visionframe.operators import training as T
 from visionframe.operators.folds import _filled, assign_folds
-from visionframe.operators.parallel_fits import Fit, counted_epochs, fit_heads, validate_heads
+from visionframe.operators.parallel_fits import Fit, _fit_together, counted_epochs, fit_heads, together, validate_heads
 from visionframe.plans import runs
 from visionframe.plans import training as tr
 from visionframe.session import checkpoint_root
@@ -91,6 +91,40 @@ def test_fits_side_by_side(spark):
             assert head["weights"] == heads["good", epoch]["weights"]
 
 
+def test_heads_fitted_together_equal_heads_fitted_alone():
+    draw = np.random.default_rng(3)
+    y = draw.integers(0, 4, 90)
+    X = draw.normal(size=(4, 5))[y] + draw.normal(size=(90, 5))
+    cfgs = [
+        T.TrainConfig(epochs=3, lr=0.02, seed=1), T.TrainConfig(epochs=2, lr=0.5, grad_clip=0, weight_decay=0.1, scheduler="step"),
+        T.TrainConfig(epochs=3, lr=0.02, mixup_alpha=0.4), T.TrainConfig(epochs=1, lr=0.02, dropout=0.3, mixup_alpha=1.0),
+    ]
+    groups = together([Fit(str(i), cfg) for i, cfg in enumerate(cfgs)], 2)
+    assert sorted(len(group) for group in groups) == [2, 2]
+    for group in groups:
+        for name, epochs in _fit_together(group, X, y):
+            cfg, alone = cfgs[int(name)], T.HeadParams.zeros(4, 5)
+            assert len(epochs) == cfg.epochs
+            for epoch, told in enumerate(epochs, 1):
+                order = np.random.default_rng([cfg.seed, epoch]).permutation(len(y))
+                loss, hits = T.learn_rows(alone, X[order], y[order], cfg, epoch, T.epoch_lr(cfg, epoch))
+                assert np.allclose(told["weights"], alone.W, atol=1e-12) and np.allclose(told["bias"], alone.b, atol=1e-12)
+                assert (told["train_loss"], told["train_acc"]) == pytest.approx((loss / 90, hits / 90), abs=1e-12)
+
+
+def test_known_validation_rows_save_epochs_but_change_no_counted_one(spark):
+    train, val = clusters(spark)
+    fits = [Fit("stops", T.TrainConfig(epochs=12, lr=0.05, patience=2)), Fit("goes on", T.TrainConfig(epochs=12, lr=0.05, patience=0))]
+    patience = spark.createDataFrame([(fit.name, fit.cfg.patience) for fit in fits], "fit string, patience int")
+    whole, saved = (fit_heads(train, fits, val=rows) for rows in (None, val))
+    counted = [
+        sorted(tuple(r) for r in counted_epochs(validate_heads(told, val), patience).select("fit", "epoch", "best_epoch", "val_acc").collect())
+        for told in (whole, saved)
+    ]
+    assert counted[0] == counted[1]
+    assert saved.count() == len(counted[1]) < whole.count() == 24
+
+
 def test_epochs_after_an_early_stop_do_not_count(spark):
     accuracies = {"a": [0.5, 0.5, 0.4, 0.9], "b": [0.1, 0.2, 0.2, 0.3], "c": [0.0, 0.0, 0.0]}
     rows = [(fit, i, acc, None) for fit, accs in accuracies.items() for i, acc in enumerate(accs, 1)]
