@@ -124,6 +124,12 @@ def test_resize_matches_brute_force(shape, out):
     assert np.abs(got - want).max() <= 1
 
 
+def test_white_and_black_stay_so_at_any_size():
+    for side in range(1, 60):
+        for level in (0, 255):
+            assert (imaging.resize(np.full((side, 60 - side, 3), level, np.uint8), 224, 37) == level).all()
+
+
 def test_flat_image_stays_flat():
     img = np.full((9, 14, 3), (12, 200, 77), np.uint8)
     out = imaging.resize(img, 224, 224)
