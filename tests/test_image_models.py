@@ -123,6 +123,26 @@ def test_finetuning(spark, folder):
         ft.predict(spark, files, replace(ft.PIXEL_LAYER, name="other"), f"{folder}/weights/full")
 
 
+def test_images_are_rendered_only_for_samples_in_use(spark, folder, tmp_path):
+    rows, files = colours(spark)
+
+    def counted():
+        shrink = ft.PIXEL_LAYER.make_input_fn()
+
+        def run(batch):
+            (tmp_path / uuid.uuid4().hex).write_text(str(len(batch)))
+            return shrink(batch)
+
+        return run
+
+    cfg = TrainConfig(epochs=1, batch_size=8, lr=2e-3, patience=0, max_train_rows=10)
+    told = im.finetune_network(spark, rows, files, folder, replace(ft.PIXEL_LAYER, make_input_fn=counted), raw_or_decoded, cfg).collect()
+    assert len(told) == 21
+    # 20 val images, 20 test images and 10 samples of 50 train images in two views.
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == 50
+    assert {r["line_no"]: r["reason"] for r in spark.read.json(f"{folder}/set_aside").collect()} == {91: "not_decodable", 92: "no_file", 93: "null_path"}
+
+
 def test_whole_tables(spark, mid_dir):
     told = im.run_train_image_model(spark, mid_dir).collect()
     labels = {r["label"] for r in read_table(spark, mid_dir, "manifest_rows").where("manifest LIKE '%train.csv'").select("label").collect() if r["label"]}
